@@ -60,3 +60,15 @@ def upsert(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key
     fresh = append_keys(merged.filter(F.col("_in_existing").isNull()).drop("_in_existing", key),
                         natural, key, first)
     return kept.unionByName(fresh).select(*existing.columns)
+
+
+def key_members(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key: str) -> DataFrame:
+    """Every member of ``existing`` or ``incoming`` with its key and whether it is new.
+
+    Existing members keep their key; new ones follow the largest existing
+    key in natural-key order; repeated incoming members get one key.
+    """
+    natural = list(natural)
+    merged = insert_if_absent(existing.select(*natural, key), incoming.select(*natural), natural, key)
+    flagged = merged.join(existing.select(*natural).withColumn("_old", F.lit(True)), natural, "left")
+    return flagged.select(*natural, key, F.col("_old").isNull().alias("is_new"))

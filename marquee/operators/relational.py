@@ -91,7 +91,7 @@ def resolve_fact_keys(movie_facts: DataFrame, dim_movie: DataFrame, dim_date: Da
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose ``key`` matches no parent row; a NULL key is an orphan."""
     pk = parent_key or key
-    return child.join(parent.select(F.col(pk).alias(key)).distinct(), key, "left_anti")
+    return child.join(parent.select(F.col(pk).alias(key)).distinct(), key, "left_anti").select(*child.columns)
 
 
 def distinct_members(movie_facts: DataFrame, movie_genres: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def latest_batch_rows(log: DataFrame, time_col: str = "run_timestamp", batch_col
     latest = (log.filter(F.col(time_col).isNotNull())
                  .agg(F.max(F.struct(F.col(time_col), F.col(batch_col))).alias("_m"))
                  .select(F.col(f"_m.{batch_col}").alias(batch_col)))
-    return log.join(F.broadcast(latest), batch_col, "left_semi")
+    return log.join(F.broadcast(latest), batch_col, "left_semi").select(*log.columns)
 
 
 def ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
