@@ -97,7 +97,7 @@ def overflows(value: ColumnOrName, precision: int, scale: int) -> Column:
     c = _col(value)
     present = c.isNotNull() & ~F.coalesce(F.isnan(c.try_cast("double")), F.lit(False))
     wide = F.round(c, scale).try_cast(T.DecimalType(38, scale))
-    limit = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, 0))
+    limit = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, scale))
     return present & (wide.isNull() | (F.abs(wide) >= limit))
 
 

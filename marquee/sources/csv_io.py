@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_MARK = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _COMMON = {
@@ -43,6 +44,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     """
     return (spark.read.schema(schema)
             .options(**_COMMON)
+            # An unquoted empty field is NULL and a quoted one ("") is empty text. Spark
+            # turns any field equal to nullValue into NULL, so nullValue must not be "".
+            .option("nullValue", NULL_MARK)
+            .option("emptyValue", "")
             .option("multiLine", "true" if multiline else "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
