@@ -170,3 +170,113 @@ SELECT 'no_null_movie_titles' AS check_name, CASE WHEN blank = 0 THEN 'PASS' ELS
 DUPLICATE_MOVIE_IDS = f"""{_MOVIE_CHECKS}
 SELECT 'duplicate_movie_ids' AS check_name, CASE WHEN dups = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
   CAST(dups AS VARCHAR) || ' duplicate movie_ids' AS details, dups AS value FROM stats"""
+
+_FACTS = f"""WITH {_CLEAN.strip()}, {_SUMMARY.strip()}, {_SERIES.strip()},
+months AS (SELECT DISTINCT strftime(release_date, '%Y-%m') AS year_month FROM clean WHERE release_date IS NOT NULL),
+facts AS (
+  SELECT c.movie_id, strftime(c.release_date, '%Y-%m') AS year_month,
+    CAST(round(s.avg_rating, 3) AS DECIMAL(4,3)) AS avg_rating,
+    CASE WHEN s.rating_count > 0 THEN s.rating_count END AS rating_count,
+    CAST(c.revenue AS DECIMAL(14,2)) AS revenue_usd, CAST(c.budget AS DECIMAL(14,2)) AS budget_usd,
+    (c.release_date IS NOT NULL) AS dated,
+    (strftime(c.release_date, '%Y-%m') IN (SELECT year_month FROM series)) AS indexed
+  FROM clean c LEFT JOIN summary s ON s.movie_id = c.movie_id)"""
+
+_BRIDGE = f"""{_GENRES.strip()},
+links AS (SELECT DISTINCT movie_id, genre_name FROM genres)"""
+
+DIM_MOVIE = f"""WITH {_CLEAN.strip()}
+SELECT row_number() OVER (ORDER BY movie_id) AS movie_key, movie_id, title, original_language,
+  runtime AS runtime_minutes, release_date, CAST(budget AS DECIMAL(14,2)) AS budget_usd,
+  CAST(revenue AS DECIMAL(14,2)) AS revenue_usd,
+  CAST(CASE WHEN NOT isnan(popularity) THEN round(popularity, 4) END AS DECIMAL(10,4)) AS popularity_score,
+  (SELECT max(extracted_at) FROM batch) AS created_at
+FROM clean"""
+
+DIM_CPI = f"""WITH {_SERIES.strip()}
+SELECT row_number() OVER (ORDER BY year_month) AS cpi_key, year_month,
+  CAST(round(cpi_value, 3) AS DECIMAL(10,3)) AS cpi_value,
+  CAST(round(CASE WHEN lag(cpi_value, 12) OVER w <> 0 THEN (cpi_value / lag(cpi_value, 12) OVER w - 1) * 100 END, 3)
+       AS DECIMAL(6,3)) AS yoy_pct_change
+FROM series WINDOW w AS (ORDER BY year_month)"""
+
+GENRE_REVENUE = f"""{_FACTS}, {_BRIDGE}
+SELECT genre_name, count(DISTINCT f.movie_id) AS movie_count, sum(revenue_usd) AS total_revenue,
+  avg(CAST(revenue_usd AS DOUBLE)) AS avg_revenue_per_movie, avg(CAST(avg_rating AS DOUBLE)) AS avg_rating
+FROM facts f JOIN links l ON l.movie_id = f.movie_id
+WHERE revenue_usd IS NOT NULL GROUP BY genre_name"""
+
+GENRE_REVENUE_TREND = f"""{_FACTS}, {_BRIDGE}
+SELECT genre_name, CAST(substr(year_month, 1, 4) AS INTEGER) AS year, count(DISTINCT f.movie_id) AS movie_count,
+  sum(revenue_usd) AS total_revenue, avg(CAST(revenue_usd AS DOUBLE)) AS avg_revenue_per_movie,
+  avg(CAST(avg_rating AS DOUBLE)) AS avg_rating
+FROM facts f JOIN links l ON l.movie_id = f.movie_id
+WHERE revenue_usd IS NOT NULL AND year_month IS NOT NULL GROUP BY genre_name, year"""
+
+CPI_VS_BOXOFFICE = f"""{_FACTS},
+dim_cpi AS ({DIM_CPI})
+SELECT f.year_month, c.cpi_value, c.yoy_pct_change, sum(f.revenue_usd) AS monthly_revenue,
+  count(*) AS movies_released
+FROM facts f JOIN dim_cpi c ON c.year_month = f.year_month
+GROUP BY f.year_month, c.cpi_value, c.yoy_pct_change ORDER BY f.year_month"""
+
+LOAD_WAREHOUSE = f"""{_FACTS}, {_BRIDGE}
+SELECT 'dim_date' AS table_name, (SELECT count(*) FROM months) AS row_count
+UNION ALL SELECT 'dim_cpi', (SELECT count(*) FROM series)
+UNION ALL SELECT 'dim_genre', (SELECT count(DISTINCT genre_name) FROM links)
+UNION ALL SELECT 'dim_movie', (SELECT count(*) FROM facts)
+UNION ALL SELECT 'dim_movie_genre', (SELECT count(*) FROM links)
+UNION ALL SELECT 'fact_movie_performance', (SELECT count(*) FROM facts)"""
+
+CPI_COVERAGE = f"""{_FACTS},
+v AS (SELECT count(*) FILTER (WHERE dated AND NOT indexed) AS v FROM facts)
+SELECT 'cpi_coverage' AS check_name, CASE WHEN v > 0 THEN 'WARN' ELSE 'PASS' END AS status,
+  CAST(v AS VARCHAR) || ' fact rows missing a CPI match' AS details, v AS value FROM v"""
+
+RATING_WITHIN_BOUNDS = f"""{_FACTS},
+v AS (SELECT count(*) FILTER (WHERE avg_rating < 0 OR avg_rating > 5) AS v FROM facts)
+SELECT 'rating_within_bounds' AS check_name, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+  CAST(v AS VARCHAR) || ' ratings outside [0,5]' AS details, v AS value FROM v"""
+
+REVENUE_NON_NEGATIVE = f"""{_FACTS},
+v AS (SELECT count(*) FILTER (WHERE revenue_usd < 0) AS v FROM facts)
+SELECT 'revenue_non_negative' AS check_name, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+  CAST(v AS VARCHAR) || ' negative revenue rows' AS details, v AS value FROM v"""
+
+# Job name -> statement of its result.
+STATEMENTS = {
+    "rating_summary": RATING_SUMMARY,
+    "json_observations": JSON_OBSERVATIONS,
+    "cpi_extract": CPI_EXTRACT,
+    "period_change": PERIOD_CHANGE,
+    "period_change_calendar": PERIOD_CHANGE_CALENDAR,
+    "cpi_missing_months": CPI_MISSING_MONTHS,
+    "dedupe_by_key": DEDUPE_BY_KEY,
+    "require_columns": REQUIRE_COLUMNS,
+    "null_below_floor": NULL_BELOW_FLOOR,
+    "null_outside_range": NULL_OUTSIDE_RANGE,
+    "parse_date": PARSE_DATE,
+    "clean_catalog": CLEAN_CATALOG,
+    "roi": ROI,
+    "conform_schema": CONFORM_SCHEMA,
+    "enrich_left": ENRICH_LEFT,
+    "movie_genres": MOVIE_GENRES,
+    "distinct_members": DISTINCT_MEMBERS,
+    "stage_counts": STAGE_COUNTS,
+    "dim_genre": DIM_GENRE,
+    "dim_date": DIM_DATE,
+    "check_status_history": CHECK_STATUS_HISTORY,
+    "latest_validation_report": LATEST_VALIDATION_REPORT,
+    "row_count_min_threshold": ROW_COUNT_MIN_THRESHOLD,
+    "no_null_movie_titles": NO_NULL_MOVIE_TITLES,
+    "duplicate_movie_ids": DUPLICATE_MOVIE_IDS,
+    "dim_movie": DIM_MOVIE,
+    "dim_cpi": DIM_CPI,
+    "genre_revenue": GENRE_REVENUE,
+    "genre_revenue_trend": GENRE_REVENUE_TREND,
+    "cpi_vs_boxoffice": CPI_VS_BOXOFFICE,
+    "load_warehouse": LOAD_WAREHOUSE,
+    "cpi_coverage": CPI_COVERAGE,
+    "rating_within_bounds": RATING_WITHIN_BOUNDS,
+    "revenue_non_negative": REVENUE_NON_NEGATIVE,
+}
