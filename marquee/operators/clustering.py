@@ -42,6 +42,7 @@ class Scaler:
     features: tuple[str, ...]
     means: tuple[float, ...]
     stds: tuple[float, ...]
+    rows: int = 0
 
     def columns(self) -> list[F.Column]:
         out = []
@@ -52,13 +53,13 @@ class Scaler:
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_n")]
     for f in features:
         aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_samp(f).alias(f"s_{f}")]
     stats = rows.agg(*aggs).first()
     means = tuple(float(stats[f"m_{f}"] or 0.0) for f in features)
     stds = tuple(float(stats[f"s_{f}"] or 0.0) for f in features)
-    return Scaler(tuple(features), means, stds)
+    return Scaler(tuple(features), means, stds, int(stats["_n"]))
 
 
 def feature_rows(enriched: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -77,14 +78,15 @@ def _fixed_layout(df: DataFrame, key: str) -> DataFrame:
 
 def kmeans_assign(z: DataFrame, key: str = "movie_id", features: Sequence[str] | None = None,
                   k: int = K, seed: int = SEED, max_iter: int = MAX_ITER,
-                  tol: float = TOLERANCE) -> tuple[DataFrame, list[list[float]]]:
+                  tol: float = TOLERANCE, empty: bool | None = None) -> tuple[DataFrame, list[list[float]]]:
     """Euclidean k-means over the z columns; returns ``(key, raw_cluster)`` rows and the centres.
 
-    Empty input gives no rows and no centres.
+    Empty input gives no rows and no centres (pass ``empty`` when the row
+    count is already known, to skip the check).
     """
     zcols = list(features) if features else [c for c in z.columns if c != key]
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("raw_cluster", T.IntegerType())])
-    if z.isEmpty():
+    if z.isEmpty() if empty is None else empty:
         return z.sparkSession.createDataFrame([], schema), []
     vectors = VectorAssembler(inputCols=zcols, outputCol="_features").transform(_fixed_layout(z, key))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
@@ -155,13 +157,19 @@ def rating_clusters(enriched: DataFrame, key: str = "movie_id",
     rows = feature_rows(enriched, features).select(key, *features)
     scaler = fit_scaler(rows, features)
     z = standardize(rows, scaler, key)
-    assigned, centres = kmeans_assign(z, key)
+    assigned, centres = kmeans_assign(z, key, empty=scaler.rows == 0)
     if not centres:
         empty = assigned.select(key, F.col("raw_cluster").alias("rating_cluster"))
         return empty, ClusterModel(scaler, [])
     with_rating = assigned.join(rows.select(key, features[0]), key)
-    labelled = rank_relabel(with_rating, value=features[0])
-    label_of_raw = {r["raw_cluster"]: r["rating_cluster"]
-                    for r in labelled.select("raw_cluster", "rating_cluster").distinct().collect()}
+    # One row per raw cluster: rank them on the driver and relabel with a CASE expression.
+    means = (with_rating.groupBy("raw_cluster").agg(F.avg(features[0]).alias("m"))
+                        .orderBy(F.col("m").asc_nulls_last(), F.col("raw_cluster")).collect())
+    label_of_raw = {r["raw_cluster"]: i for i, r in enumerate(means)}
+    relabel = None
+    for raw, label in label_of_raw.items():
+        cond = F.col("raw_cluster") == raw
+        relabel = F.when(cond, label) if relabel is None else relabel.when(cond, label)
     ordered_centres = [centres[raw] for raw, _ in sorted(label_of_raw.items(), key=lambda kv: kv[1])]
-    return labelled.select(key, "rating_cluster"), ClusterModel(scaler, ordered_centres)
+    labelled = assigned.select(key, relabel.cast("int").alias("rating_cluster"))
+    return labelled, ClusterModel(scaler, ordered_centres)

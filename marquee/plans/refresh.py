@@ -7,6 +7,7 @@ id in the log. A check run fails only after its results are saved.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,9 @@ from marquee.schemas import VALIDATION_LOG
 from marquee.sources.parquet_io import read_parquet
 
 
+TRANSFORM_WORKERS = 4
+
+
 class ValidationFailed(Exception):
     """A check run whose verdict is FAILED; raised after its results were logged."""
 
@@ -137,11 +141,19 @@ def load_runs(spark: SparkSession, movies: DataFrame, ratings: DataFrame, observ
     """
     summary = rating_summary(ratings).checkpoint()
     outcomes: dict[str, str] = {}
-    state = warehouse.state()
-    for batch in batches:
+
+    def prepare(batch: str):
         rows = movies.filter(F.col("batch_id") == F.lit(batch))
         when = (load_times or {}).get(batch) or load_time_of(rows)
         staged, _ = run_transform(rows, ratings, observations, f"{work_dir}/staging/{batch}", summary=summary)
+        return when, staged
+
+    # Transforms of different runs are independent, so their (many small) jobs run concurrently;
+    # the loads that follow depend on each other and run in order.
+    with ThreadPoolExecutor(max_workers=TRANSFORM_WORKERS) as pool:
+        prepared = list(pool.map(prepare, batches))
+    state = warehouse.state()
+    for batch, (when, staged) in zip(batches, prepared):
         try:
             state = load_batch(warehouse, staged, batch, when, state)
             outcomes[batch] = "loaded"

@@ -25,7 +25,7 @@ from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,15 +172,16 @@ class Warehouse:
         return f"{self.location}/tables/{table}/load_batch_id={quote(batch, safe='')}/{tag}"
 
     def write_table(self, df: DataFrame, spec: TableSpec, version: int, batch: str | None = None) -> Entry:
+        """Write one table to a new folder; its row count and largest key are observed during the write."""
         path = self._folder(spec.name, version, batch)
-        narrow(df, spec).write.mode("errorifexists").parquet(path)
-        written = self.spark.read.schema(spec.schema).parquet(path)
         key = KEYS[spec.name]
-        if key is None:
-            stats = written.agg(F.count(F.lit(1)).alias("n")).first()
-            return Entry(path, int(stats["n"]), 0)
-        stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("k")).first()
-        return Entry(path, int(stats["n"]), int(stats["k"] or 0))
+        stats = Observation(f"{spec.name}_stats")
+        metrics = [F.count(F.lit(1)).alias("n")]
+        if key is not None:
+            metrics.append(F.max(key).alias("k"))
+        narrow(df, spec).observe(stats, *metrics).write.mode("errorifexists").parquet(path)
+        got = stats.get
+        return Entry(path, int(got.get("n") or 0), int(got.get("k") or 0) if key is not None else 0)
 
     def commit(self, state: WarehouseState) -> WarehouseState:
         """Write the manifest of ``state`` as the next version; this is the commit point."""
