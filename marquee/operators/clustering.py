@@ -88,8 +88,14 @@ def kmeans_assign(z: DataFrame, key: str = "movie_id", features: Sequence[str] |
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("raw_cluster", T.IntegerType())])
     if z.isEmpty() if empty is None else empty:
         return z.sparkSession.createDataFrame([], schema), []
-    vectors = VectorAssembler(inputCols=zcols, outputCol="_features").transform(_fixed_layout(z, key))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
+    # MLlib needs at least k distinct points; fewer distinct points give fewer clusters.
+    distinct_points = z.select(*zcols).distinct().limit(k).count()
+    layout = _fixed_layout(z, key)
+    if distinct_points < 2:
+        centre = [float(v) for v in z.agg(*[F.avg(c) for c in zcols]).first()]
+        return layout.select(key, F.lit(0).alias("raw_cluster"), *zcols), [centre]
+    vectors = VectorAssembler(inputCols=zcols, outputCol="_features").transform(layout)
+    model = KMeans(k=min(k, distinct_points), seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
                    predictionCol="raw_cluster", distanceMeasure="euclidean").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = model.transform(vectors).select(key, F.col("raw_cluster").cast("int"), *zcols)

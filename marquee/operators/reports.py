@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from marquee.functions import cluster_label
 
-RSD = 0.01          # relative standard deviation asked of approximate distinct counts
+# log2 of the HLL sketch size: about 0.8% relative error for large counts, while small counts
+# stay in the sketch's sparse (coupon list) mode and are practically exact.
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Approximate distinct count of a column as a mergeable DataSketches HLL sketch estimate."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def genre_rows(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Facts fanned out through the bridge to their genre names (one row per fact and genre)."""
     return (facts.join(bridge, "movie_key")
@@ -51,10 +58,10 @@ def genre_revenue_trend(facts: DataFrame, bridge: DataFrame, dim_genre: DataFram
 
 
 def approx_genre_movie_count(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame,
-                             rsd: float = RSD) -> DataFrame:
-    """Approximate distinct movies with revenue per genre (HyperLogLog++, one sketch per genre)."""
+                             lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct movies with revenue per genre (one HLL sketch per genre, merged map-side)."""
     rows = genre_rows(facts.filter(F.col("revenue_usd").isNotNull()), bridge, dim_genre)
-    return rows.groupBy("genre_name").agg(F.approx_count_distinct("movie_key", rsd).alias("movie_count"))
+    return rows.groupBy("genre_name").agg(approx_distinct("movie_key", lg_k).alias("movie_count"))
 
 
 def top_rated_clusters(facts: DataFrame, dim_movie: DataFrame) -> DataFrame:
@@ -127,11 +134,11 @@ def fact_grain_violations(facts: DataFrame, dim_movie: DataFrame) -> DataFrame:
                      .select("movie_id", "n_batches", "first_batch", "last_batch"))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = RSD) -> DataFrame:
-    """Approximate distinct users per movie (HyperLogLog++; small counts are nearly exact)."""
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct users per movie (one HLL sketch per movie; small counts practically exact)."""
     return (ratings.filter(F.col("movie_id").isNotNull())
                    .groupBy("movie_id")
-                   .agg(F.approx_count_distinct("user_id", rsd).alias("raters")))
+                   .agg(approx_distinct("user_id", lg_k).alias("raters")))
 
 
 def approx_median_rating(ratings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
