@@ -173,14 +173,8 @@ def table_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
         rules.append(_rule_row(spec.name, c, "precision",
                                F.count_if(overflows(c, t.precision, t.scale))))
     parts = [df.agg(F.array(*rules).alias("_r")).select(F.inline("_r"))]
-    for cols in spec.unique:
-        present = F.lit(True)
-        for c in cols:
-            present = present & F.col(c).isNotNull()
-        dup = (df.filter(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") > 1)
-                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v")))
-        parts.append(dup.select(F.inline(F.array(_rule_row(spec.name, ",".join(cols), "unique", F.col("_v"))))))
+    if spec.unique:
+        parts.append(_unique_violations(df, spec))
     for fk in spec.foreign_keys:
         if parents is None or fk.parent not in parents:
             continue
@@ -194,6 +188,36 @@ def table_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
     return out.filter(F.col("violations") > 0)
 
 
+def _unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows sharing a value of each unique key, all keys of the table in one grouping-sets aggregate.
+
+    ``grouping_id`` tells the key sets apart; rows with a NULL in a key
+    are left to the ``not_null`` rule.
+    """
+    keys = [list(cols) for cols in spec.unique]
+    columns = list(dict.fromkeys(c for cols in keys for c in cols))
+    counted = (df.groupingSets(keys, *columns)
+                 .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")))
+    per_key = []
+    for cols in keys:
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+        present = F.lit(True)
+        for c in cols:
+            present = present & F.col(c).isNotNull()
+        per_key.append((gid, present, ",".join(cols)))
+    cond = F.lit(False)
+    name = None
+    for gid, present, label in per_key:
+        mine = F.col("_gid") == gid
+        cond = cond | (mine & present)
+        name = F.when(mine, label) if name is None else name.when(mine, label)
+    dups = (counted.filter(cond & (F.col("_n") > 1))
+                   .groupBy(name.alias("column_name"))
+                   .agg(F.sum("_n").cast("long").alias("violations")))
+    return dups.select(F.lit(spec.name).alias("table_name"), "column_name", F.lit("unique").alias("rule"),
+                       "violations")
+
+
 def constraint_violations(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
                           parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Breaches across ``tables``; foreign keys resolve against ``parents`` (default: ``tables``)."""

@@ -20,6 +20,7 @@ keys start without a scan of the table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import quote
@@ -33,7 +34,7 @@ from marquee.functions import fit_decimal
 from marquee.operators.cleaning import conform_movies
 from marquee.operators.keys import append_keys
 from marquee.operators.merge import insert_if_absent, upsert
-from marquee.operators.quality import VIOLATION_COLUMNS, constraint_violations
+from marquee.operators.quality import VIOLATION_COLUMNS, constraint_violations, table_violations
 from marquee.operators.relational import resolve_bridge_keys, resolve_fact_keys
 from marquee.operators.timeseries import period_change
 from marquee.schemas import FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
@@ -224,14 +225,8 @@ class WouldBe:
     dimensions: dict[str, DataFrame]
     new_facts: DataFrame
 
-    def persist(self) -> "WouldBe":
-        for df in [*self.dimensions.values(), self.new_facts]:
-            df.persist()
-        return self
-
-    def unpersist(self) -> None:
-        for df in [*self.dimensions.values(), self.new_facts]:
-            df.unpersist()
+    # Every table is checkpointed when planned, so the checks and the writes read short plans
+    # of stored rows instead of re-planning the whole merge.
 
 
 def month_members(movie_facts: DataFrame) -> DataFrame:
@@ -258,25 +253,53 @@ def cpi_members(cpi: DataFrame, wide: bool = True) -> DataFrame:
     )
 
 
+LOAD_WORKERS = 4
+
+
 def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: datetime) -> WouldBe:
-    """Next state after loading ``staged`` as ``batch_id``: months, index, genres, movies, bridge, facts."""
-    dim_date = insert_if_absent(state.table("dim_date"), month_members(staged.movie_facts),
-                                ["full_date"], "date_key", state.max_key("dim_date"))
-    dim_cpi = upsert(state.table("dim_cpi"), cpi_members(staged.cpi), ["year_month"], "cpi_key",
-                     ["cpi_value", "yoy_pct_change"], start=state.max_key("dim_cpi"))
-    genres = staged.movie_genres.select("genre_name").distinct()
-    dim_genre = insert_if_absent(state.table("dim_genre"), genres, ["genre_name"], "genre_key",
-                                 state.max_key("dim_genre"))
-    dim_movie = upsert(state.table("dim_movie"), conform_movies(staged.movie_facts, wide=True),
-                       ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
-                       load_time=load_time, start=state.max_key("dim_movie"))
-    pairs = resolve_bridge_keys(staged.movie_genres, dim_movie, dim_genre)
-    bridge = insert_if_absent(state.table("dim_movie_genre"), pairs, ["movie_key", "genre_key"])
-    facts = resolve_fact_keys(staged.movie_facts, dim_movie, dim_date, dim_cpi, batch_id, load_time, wide=True)
-    facts = append_keys(facts, ["movie_key"], "fact_key", state.max_key(FACTS))
-    dims = {"dim_date": dim_date, "dim_cpi": dim_cpi, "dim_genre": dim_genre,
-            "dim_movie": dim_movie, "dim_movie_genre": bridge}
-    return WouldBe(dims, facts.select(*FACT_MOVIE_PERFORMANCE.columns))
+    """Next state after loading ``staged`` as ``batch_id``: months, index, genres, movies, bridge, facts.
+
+    Each table is checkpointed once computed. The four dimensions do not
+    depend on each other and are built as concurrent jobs; the bridge and
+    the facts, which read the new dimensions, follow.
+    """
+    def dim_date():
+        return insert_if_absent(state.table("dim_date"), month_members(staged.movie_facts),
+                                ["full_date"], "date_key", state.max_key("dim_date")).checkpoint()
+
+    def dim_cpi():
+        return upsert(state.table("dim_cpi"), cpi_members(staged.cpi), ["year_month"], "cpi_key",
+                      ["cpi_value", "yoy_pct_change"], start=state.max_key("dim_cpi")).checkpoint()
+
+    def dim_genre():
+        genres = staged.movie_genres.select("genre_name").distinct()
+        return insert_if_absent(state.table("dim_genre"), genres, ["genre_name"], "genre_key",
+                                state.max_key("dim_genre")).checkpoint()
+
+    def dim_movie():
+        return upsert(state.table("dim_movie"), conform_movies(staged.movie_facts, wide=True),
+                      ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
+                      load_time=load_time, start=state.max_key("dim_movie")).checkpoint()
+
+    with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
+        futures = {name: pool.submit(fn) for name, fn in
+                   (("dim_date", dim_date), ("dim_cpi", dim_cpi), ("dim_genre", dim_genre), ("dim_movie", dim_movie))}
+        dims = {name: f.result() for name, f in futures.items()}
+
+        def bridge():
+            pairs = resolve_bridge_keys(staged.movie_genres, dims["dim_movie"], dims["dim_genre"])
+            return insert_if_absent(state.table("dim_movie_genre"), pairs, ["movie_key", "genre_key"]).checkpoint()
+
+        def facts():
+            rows = resolve_fact_keys(staged.movie_facts, dims["dim_movie"], dims["dim_date"], dims["dim_cpi"],
+                                     batch_id, load_time, wide=True)
+            keyed = append_keys(rows, ["movie_key"], "fact_key", state.max_key(FACTS))
+            return keyed.select(*FACT_MOVIE_PERFORMANCE.columns).checkpoint()
+
+        bridge_f, facts_f = pool.submit(bridge), pool.submit(facts)
+        dims["dim_movie_genre"] = bridge_f.result()
+        new_facts = facts_f.result()
+    return WouldBe(dims, new_facts)
 
 
 def would_be_violations(would_be: WouldBe) -> DataFrame:
@@ -290,6 +313,18 @@ def would_be_violations(would_be: WouldBe) -> DataFrame:
     return constraint_violations(tables, WAREHOUSE_TABLES).select(*VIOLATION_COLUMNS)
 
 
+def collect_violations(would_be: WouldBe) -> list[dict]:
+    """The breaches of :func:`would_be_violations` as rows; the tables are checked as concurrent jobs."""
+    tables = {**would_be.dimensions, FACTS: would_be.new_facts}
+
+    def check(name: str) -> list[dict]:
+        rows = table_violations(tables[name], WAREHOUSE_TABLES[name], tables).select(*VIOLATION_COLUMNS)
+        return [r.asDict() for r in rows.collect()]
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return [row for part in pool.map(check, list(tables)) for row in part]
+
+
 def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: datetime,
                state: WarehouseState | None = None) -> WarehouseState:
     """Load one run into the warehouse, all or nothing; returns the committed state.
@@ -299,19 +334,21 @@ def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: d
     batches are untouched, and an empty batch only removes its facts.
     """
     state = state or warehouse.state()
-    would_be = plan_load(state, staged, batch_id, load_time).persist()
-    try:
-        breaches = [r.asDict() for r in would_be_violations(would_be).collect()]
-        if breaches:
-            raise LoadRejected(batch_id, breaches)
-        nxt = WarehouseState(warehouse.spark, warehouse.location, state.version + 1,
-                             applied=sorted(set(state.applied) | {batch_id}))
-        for name, df in would_be.dimensions.items():
-            nxt.tables[name] = warehouse.write_table(df, WAREHOUSE_TABLES[name], nxt.version)
-        nxt.fact_batches = {b: e for b, e in state.fact_batches.items() if b != batch_id}
-        facts_entry = warehouse.write_table(would_be.new_facts, FACT_MOVIE_PERFORMANCE, nxt.version, batch_id)
-        if facts_entry.row_count > 0:
-            nxt.fact_batches[batch_id] = facts_entry
-        return warehouse.commit(nxt)
-    finally:
-        would_be.unpersist()
+    would_be = plan_load(state, staged, batch_id, load_time)
+    breaches = collect_violations(would_be)
+    if breaches:
+        raise LoadRejected(batch_id, breaches)
+    nxt = WarehouseState(warehouse.spark, warehouse.location, state.version + 1,
+                         applied=sorted(set(state.applied) | {batch_id}))
+    # The tables are written to new folders as concurrent jobs; the manifest commit follows them all.
+    with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
+        written = {name: pool.submit(warehouse.write_table, df, WAREHOUSE_TABLES[name], nxt.version)
+                   for name, df in would_be.dimensions.items()}
+        facts_written = pool.submit(warehouse.write_table, would_be.new_facts, FACT_MOVIE_PERFORMANCE,
+                                    nxt.version, batch_id)
+        nxt.tables = {name: f.result() for name, f in written.items()}
+        facts_entry = facts_written.result()
+    nxt.fact_batches = {b: e for b, e in state.fact_batches.items() if b != batch_id}
+    if facts_entry.row_count > 0:
+        nxt.fact_batches[batch_id] = facts_entry
+    return warehouse.commit(nxt)
