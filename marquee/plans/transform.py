@@ -8,6 +8,7 @@ each would re-aggregate the whole rating history.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,12 +64,16 @@ def stage(result: TransformResult, cpi: DataFrame, staging_dir: str,
     once written.
     """
     root = staging_dir.rstrip("/")
-    write_parquet(result.movie_facts, f"{root}/movie_facts")
-    write_parquet(result.movie_genres, f"{root}/movie_genres")
-    write_parquet(cpi, f"{root}/cpi")
-    write_csv(cpi.orderBy("year_month"), f"{root}/cpi_csv")
+    writes = [(write_parquet, result.movie_facts, f"{root}/movie_facts"),
+              (write_parquet, result.movie_genres, f"{root}/movie_genres"),
+              (write_parquet, cpi, f"{root}/cpi"),
+              (write_csv, cpi.orderBy("year_month"), f"{root}/cpi_csv")]
     if quarantine is not None:
-        write_parquet(quarantine, f"{root}/quarantine")
+        writes.append((write_parquet, quarantine, f"{root}/quarantine"))
+    # The outputs are independent, so they are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(fn, df, path) for fn, df, path in writes]:
+            done.result()
     spark = result.movie_facts.sparkSession
     return Staged(
         read_parquet(spark, f"{root}/movie_facts", MOVIE_FACTS),
