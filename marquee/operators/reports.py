@@ -159,3 +159,23 @@ def cluster_profile(movie_facts: DataFrame) -> DataFrame:
                             mean("avg_rating").alias("mean_avg_rating"),
                             mean("rating_count").alias("mean_rating_count"),
                             mean("popularity").alias("mean_popularity")))
+
+
+def register_views(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, dim_genre: DataFrame,
+                   dim_date: DataFrame, dim_cpi: DataFrame, log: DataFrame | None = None) -> list[str]:
+    """Register the dashboard reports as temporary views; returns their names."""
+    from marquee.operators.relational import latest_batch_rows
+
+    monthly = cpi_vs_boxoffice(facts, dim_date, dim_cpi)
+    views = {
+        "vw_genre_revenue": genre_revenue(facts, bridge, dim_genre),
+        "vw_top_rated_clusters": top_rated_clusters(facts, dim_movie),
+        "vw_cpi_vs_boxoffice": monthly,
+        "vw_genre_revenue_trend": genre_revenue_trend(facts, bridge, dim_genre, dim_date),
+        "vw_cpi_revenue_correlation": cpi_revenue_correlation(monthly),
+    }
+    if log is not None:
+        views["vw_latest_validation_report"] = latest_batch_rows(log).orderBy("check_name", "run_id")
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

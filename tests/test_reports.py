@@ -36,3 +36,17 @@ def test_grain_violations(spark):
     movies = spark.createDataFrame([(1, 10), (2, 20)], "movie_key bigint, movie_id bigint")
     got = [tuple(r) for r in reports.fact_grain_violations(facts, movies).collect()]
     assert got == [(10, 2, "A", "B")]
+
+
+def test_views_are_registered(spark):
+    facts = spark.createDataFrame([(1, 1, 1, Decimal("5000.00"), Decimal("3.500"), 4, 0)],
+                                  "movie_key bigint, date_key bigint, cpi_key bigint, revenue_usd decimal(14,2), avg_rating decimal(4,3), rating_count bigint, rating_cluster smallint")
+    movies = spark.createDataFrame([(1, 10, "T", None)], "movie_key bigint, movie_id bigint, title string, release_date date")
+    bridge = spark.createDataFrame([(1, 1)], "movie_key bigint, genre_key bigint")
+    genre = spark.createDataFrame([(1, "Drama")], "genre_key bigint, genre_name string")
+    dates = spark.createDataFrame([(1, "2001-03", 2001)], "date_key bigint, year_month string, year int")
+    cpi = spark.createDataFrame([(1, Decimal("170.000"), None)], "cpi_key bigint, cpi_value decimal(10,3), yoy_pct_change decimal(6,3)")
+    names = reports.register_views(facts, movies, bridge, genre, dates, cpi)
+    assert "vw_genre_revenue" in names
+    assert spark.sql("SELECT movie_count FROM vw_genre_revenue").first()[0] == 1
+    assert spark.sql("SELECT cluster_label FROM vw_top_rated_clusters").first()[0] == "Low-rated"
