@@ -25,6 +25,29 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """Each movie's facts from its most recent load batch only (one row per movie after daily reloads).
+
+    Reports over a warehouse that keeps several batches count a movie once
+    per batch; restricting to the latest batch of each movie restores the
+    one-row-per-movie grain. The latest batch per movie is a partial
+    ``max`` aggregate, joined back on the movie and batch.
+    """
+    latest = (facts.groupBy("movie_key")
+                   .agg(F.max(F.struct("loaded_at", "load_batch_id")).alias("_l"))
+                   .select("movie_key", F.col("_l.load_batch_id").alias("load_batch_id")))
+    return facts.join(latest, ["movie_key", "load_batch_id"], "left_semi")
+
+
+def choose_batches(facts: DataFrame, batches: str = "latest") -> DataFrame:
+    """``latest``: each movie's latest batch; ``all``: every kept batch."""
+    if batches == "all":
+        return facts
+    if batches == "latest":
+        return latest_facts(facts)
+    raise ValueError(f"batches must be 'latest' or 'all', not {batches!r}")
+
+
 def genre_rows(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Facts fanned out through the bridge to their genre names (one row per fact and genre)."""
     return (facts.join(bridge, "movie_key")

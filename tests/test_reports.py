@@ -50,3 +50,13 @@ def test_views_are_registered(spark):
     assert "vw_genre_revenue" in names
     assert spark.sql("SELECT movie_count FROM vw_genre_revenue").first()[0] == 1
     assert spark.sql("SELECT cluster_label FROM vw_top_rated_clusters").first()[0] == "Low-rated"
+
+
+def test_latest_facts_keep_one_batch_per_movie(spark):
+    from datetime import datetime
+    facts = spark.createDataFrame([
+        (1, "A", datetime(2024, 3, 1)), (1, "B", datetime(2024, 3, 2)), (2, "A", datetime(2024, 3, 1)),
+        (2, "A", datetime(2024, 3, 1))], "movie_key bigint, load_batch_id string, loaded_at timestamp")
+    got = sorted((r["movie_key"], r["load_batch_id"]) for r in reports.choose_batches(facts).collect())
+    assert got == [(1, "B"), (2, "A"), (2, "A")]
+    assert reports.choose_batches(facts, "all").count() == 4
