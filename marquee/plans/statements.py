@@ -243,6 +243,27 @@ v AS (SELECT count(*) FILTER (WHERE revenue_usd < 0) AS v FROM facts)
 SELECT 'revenue_non_negative' AS check_name, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
   CAST(v AS VARCHAR) || ' negative revenue rows' AS details, v AS value FROM v"""
 
+# The genre cleaning of every run: per run and movie the same preference as above.
+_GENRES_BY_RUN = """
+deduped_all AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY batch_id, movie_id
+      ORDER BY title IS NULL, extracted_at DESC, title ASC NULLS FIRST, release_date ASC NULLS FIRST,
+               runtime ASC NULLS FIRST, budget ASC NULLS FIRST, revenue ASC NULLS FIRST,
+               popularity ASC NULLS FIRST, original_language ASC NULLS FIRST, genres ASC NULLS FIRST) AS rn
+    FROM movies_metadata) WHERE rn = 1),
+names AS (
+  SELECT batch_id, genre_name FROM (
+    SELECT batch_id, trim(unnest(string_split(genres, '|')), ' ') AS genre_name
+    FROM deduped_all WHERE movie_id IS NOT NULL AND title IS NOT NULL)
+  WHERE genre_name <> '')"""
+
+INSERT_IF_ABSENT = f"""WITH {_GENRES_BY_RUN.strip()},
+firsts AS (SELECT genre_name, min(batch_id) AS first_batch FROM names
+           WHERE batch_id >= {FIRST_RUN} GROUP BY genre_name)
+SELECT row_number() OVER (ORDER BY first_batch, genre_name) AS genre_key, genre_name, first_batch FROM firsts"""
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -279,4 +300,5 @@ STATEMENTS = {
     "cpi_coverage": CPI_COVERAGE,
     "rating_within_bounds": RATING_WITHIN_BOUNDS,
     "revenue_non_negative": REVENUE_NON_NEGATIVE,
+    "insert_if_absent": INSERT_IF_ABSENT,
 }
