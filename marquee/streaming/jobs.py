@@ -39,22 +39,34 @@ def ratings_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.dedup_ratings_table(spark, f"{run}/sink")
 
 
-def catalog_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The movie dimension after applying every landed catalogue run as it arrives."""
-    run = new_run_dir(spark, "stream-catalog")
-    warehouse = Warehouse(spark, f"{run}/warehouse")
-    ratings = tables.read_ratings(spark, source_dir)
-    observations = tables.read_observations(spark, source_dir)
+def apply_catalog_stream(spark: SparkSession, catalog: DataFrame, ratings: DataFrame, observations: DataFrame,
+                         warehouse: Warehouse, work_dir: str, checkpoint: str,
+                         timeout_s: int | None = STREAM_TIMEOUT_S) -> Warehouse:
+    """Apply every catalogue run that has landed in ``catalog`` (a stream) to ``warehouse``, in run order.
+
+    Each run is transformed and loaded with the warehouse rules; a rejected
+    run changes nothing. Runs already in the warehouse are skipped, so a
+    restart applies no run twice.
+    """
     summary = rating_summary(ratings).checkpoint()
 
     def apply_unit(rows: DataFrame, unit: str) -> None:
-        staged, _ = transform.run_transform(rows, ratings, observations, f"{run}/staging/{unit}", summary=summary)
+        staged, _ = transform.run_transform(rows, ratings, observations, f"{work_dir}/staging/{unit}",
+                                            summary=summary)
         try:
             load_batch(warehouse, staged, unit, transform.load_time_of(rows))
         except LoadRejected:
             pass  # a rejected run changes nothing
 
+    feeds.catalog_upsert_stream(catalog, apply_unit, lambda: set(warehouse.state().applied), checkpoint, timeout_s)
+    return warehouse
+
+
+def catalog_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The movie dimension after applying every landed catalogue run as it arrives."""
+    run = new_run_dir(spark, "stream-catalog")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
     catalog = feeds.read_stream(spark, source_dir, MOVIES_METADATA, "movies_metadata.parquet")
-    feeds.catalog_upsert_stream(catalog, apply_unit, lambda: set(warehouse.state().applied),
-                                f"{run}/checkpoint", STREAM_TIMEOUT_S)
+    apply_catalog_stream(spark, catalog, tables.read_ratings(spark, source_dir),
+                         tables.read_observations(spark, source_dir), warehouse, run, f"{run}/checkpoint")
     return warehouse.state().table("dim_movie")

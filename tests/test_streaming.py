@@ -56,3 +56,36 @@ def test_daily_stream_counts_late_rows(spark, scratch):
     want = {r["d"]: r["n"] for r in spark.createDataFrame(on_time + late, RATINGS)
             .groupBy(F.to_date("rated_at").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_catalog_stream_restart_applies_each_run_once(spark, data_dir, scratch):
+    from marquee.plans.warehouse import Warehouse
+    from marquee.schemas import MOVIES_METADATA
+    from marquee.sources import tables
+    from marquee.streaming.jobs import apply_catalog_stream
+
+    source = f"{data_dir}/sf0.001"
+    movies = tables.read_movies(spark, source)
+    runs = tables.batch_ids(movies)[:3]
+    landing = f"{scratch}/landing"
+
+    def land(run, i):
+        movies.filter(F.col("batch_id") == run).coalesce(1).write.parquet(f"{landing}/run{i:02d}")
+
+    def stream():
+        return feeds.read_stream(spark, f"{landing}/*", MOVIES_METADATA, "*.parquet", files_per_trigger=1)
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ratings, obs = tables.read_ratings(spark, source), tables.read_observations(spark, source)
+    land(runs[0], 0)
+    land(runs[1], 1)
+    apply_catalog_stream(spark, stream(), ratings, obs, wh, f"{scratch}/work", f"{scratch}/ckpt", 600)
+    first = wh.state()
+    assert first.applied == runs[:2]
+    apply_catalog_stream(spark, stream(), ratings, obs, wh, f"{scratch}/work", f"{scratch}/ckpt", 600)
+    assert wh.state().version == first.version          # restart with nothing new changes nothing
+    land(runs[2], 2)
+    apply_catalog_stream(spark, stream(), ratings, obs, wh, f"{scratch}/work", f"{scratch}/ckpt", 600)
+    final = wh.state()
+    assert final.applied == runs and final.version == first.version + 1
+    assert set(final.fact_batches) == set(runs)
