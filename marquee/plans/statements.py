@@ -264,6 +264,35 @@ firsts AS (SELECT genre_name, min(batch_id) AS first_batch FROM names
            WHERE batch_id >= {FIRST_RUN} GROUP BY genre_name)
 SELECT row_number() OVER (ORDER BY first_batch, genre_name) AS genre_key, genre_name, first_batch FROM firsts"""
 
+def clean_for(run: str, suffix: str) -> str:
+    """The cleaning CTEs for another run, with every CTE name given ``suffix``."""
+    text = _CLEAN.replace(FIRST_RUN, run)
+    for name in ("batch", "deduped", "parsed", "clean"):
+        text = text.replace(f"{name} AS (", f"{name}{suffix} AS (")
+        text = text.replace(f"FROM {name})", f"FROM {name}{suffix})").replace(f"FROM {name}\n", f"FROM {name}{suffix}\n")
+    return text
+
+
+CPI_REVENUE_CORRELATION = f"""WITH monthly AS ({CPI_VS_BOXOFFICE}),
+pairs AS (SELECT CAST(cpi_value AS DOUBLE) AS x, CAST(monthly_revenue AS DOUBLE) AS y FROM monthly
+         WHERE cpi_value IS NOT NULL AND monthly_revenue IS NOT NULL)
+SELECT count(*) AS n_months,
+  CASE WHEN stddev_samp(x) * stddev_samp(y) <> 0 THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END
+    AS correlation
+FROM pairs"""
+
+INFLATION_ADJUSTED_REVENUE = f"""WITH monthly AS ({CPI_VS_BOXOFFICE}),
+dim AS ({DIM_CPI}),
+ref AS (SELECT CAST(cpi_value AS DOUBLE) AS level FROM dim ORDER BY year_month DESC LIMIT 1)
+SELECT year_month, monthly_revenue,
+  CAST(monthly_revenue AS DOUBLE) * (SELECT level FROM ref) / CAST(cpi_value AS DOUBLE) AS real_revenue
+FROM monthly"""
+
+FACT_BATCH_REPLACE = f"""WITH {_CLEAN.strip()}, {clean_for("'run_2024-03-02'", "_2").strip()}
+SELECT 'run_2024-03-01' AS load_batch_id, 3 AS after_step, count(*) AS fact_rows FROM clean
+UNION ALL SELECT 'run_2024-03-02', 3, count(*) FROM clean_2
+UNION ALL SELECT 'run_2024-03-02', 4, count(*) FROM clean_2"""
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -301,4 +330,7 @@ STATEMENTS = {
     "rating_within_bounds": RATING_WITHIN_BOUNDS,
     "revenue_non_negative": REVENUE_NON_NEGATIVE,
     "insert_if_absent": INSERT_IF_ABSENT,
+    "cpi_revenue_correlation": CPI_REVENUE_CORRELATION,
+    "inflation_adjusted_revenue": INFLATION_ADJUSTED_REVENUE,
+    "fact_batch_replace": FACT_BATCH_REPLACE,
 }
