@@ -293,6 +293,65 @@ SELECT 'run_2024-03-01' AS load_batch_id, 3 AS after_step, count(*) AS fact_rows
 UNION ALL SELECT 'run_2024-03-02', 3, count(*) FROM clean_2
 UNION ALL SELECT 'run_2024-03-02', 4, count(*) FROM clean_2"""
 
+SECOND_RUN = "'run_2024-03-02'"
+
+# Reloading a run leaves the table sizes of a single load.
+BATCH_RERUN = LOAD_WAREHOUSE
+
+FACT_REFERENTIAL_INTEGRITY = f"""{_FACTS},
+v AS (SELECT count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM clean)) AS v FROM facts)
+SELECT 'fact_referential_integrity' AS check_name, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+  CAST(v AS VARCHAR) || ' orphaned fact rows' AS details, v AS value FROM v"""
+
+_CHECK_ROWS = " UNION ALL ".join(
+    f"SELECT check_name, status, details FROM ({q})"
+    for q in (ROW_COUNT_MIN_THRESHOLD, NO_NULL_MOVIE_TITLES, FACT_REFERENTIAL_INTEGRITY, REVENUE_NON_NEGATIVE,
+              RATING_WITHIN_BOUNDS, CPI_COVERAGE, DUPLICATE_MOVIE_IDS))
+
+VALIDATION_RUN = f"SELECT {FIRST_RUN} AS batch_id, check_name, status, details FROM ({_CHECK_ROWS})"
+
+# The scheduled run returns the check rows of its load.
+DAILY_REFRESH = VALIDATION_RUN
+
+VALIDATION_VERDICT = f"""SELECT {FIRST_RUN} AS batch_id,
+  CASE WHEN count(*) FILTER (WHERE status = 'FAIL') > 0 THEN 'FAILED' ELSE 'PASSED' END AS overall,
+  count(*) FILTER (WHERE status = 'PASS') AS n_pass, count(*) FILTER (WHERE status = 'WARN') AS n_warn,
+  count(*) FILTER (WHERE status = 'FAIL') AS n_fail
+FROM ({_CHECK_ROWS})"""
+
+RESOLVE_BRIDGE_KEYS = f"""WITH {_CLEAN.strip()}, {_GENRES.strip()},
+mk AS (SELECT movie_id, row_number() OVER (ORDER BY movie_id) AS movie_key FROM clean),
+gk AS (SELECT genre_name, row_number() OVER (ORDER BY genre_name) AS genre_key FROM (SELECT DISTINCT genre_name FROM genres))
+SELECT DISTINCT movie_key, genre_key FROM genres JOIN mk USING (movie_id) JOIN gk USING (genre_name)"""
+
+BRIDGE_LOAD = f"""WITH {_CLEAN.strip()}, {clean_for(SECOND_RUN, "_2").strip()},
+both_runs AS (SELECT movie_id, genres FROM clean UNION ALL SELECT movie_id, genres FROM clean_2)
+SELECT DISTINCT movie_id, genre_name FROM (
+  SELECT movie_id, trim(unnest(string_split(genres, '|')), ' ') AS genre_name FROM both_runs)
+WHERE genre_name <> ''"""
+
+_CONFORMED = [
+    ("title", "{t}.title"),
+    ("original_language", "{t}.original_language"),
+    ("runtime_minutes", "{t}.runtime"),
+    ("release_date", "{t}.release_date"),
+    ("budget_usd", "CAST({t}.budget AS DECIMAL(14,2))"),
+    ("revenue_usd", "CAST({t}.revenue AS DECIMAL(14,2))"),
+    ("popularity_score", "CAST(CASE WHEN NOT isnan({t}.popularity) THEN round({t}.popularity, 4) END AS DECIMAL(10,4))"),
+]
+
+UPSERT = f"""WITH {_CLEAN.strip()}, {clean_for(SECOND_RUN, "_2").strip()},
+old AS (SELECT movie_id, row_number() OVER (ORDER BY movie_id) AS movie_key,
+               (SELECT max(extracted_at) FROM batch) AS created_at FROM clean),
+fresh AS (SELECT movie_id, (SELECT count(*) FROM old) + row_number() OVER (ORDER BY movie_id) AS movie_key,
+                 (SELECT max(extracted_at) FROM batch_2) AS created_at
+          FROM clean_2 WHERE movie_id NOT IN (SELECT movie_id FROM old)),
+keyed AS (SELECT * FROM old UNION ALL SELECT * FROM fresh)
+SELECT k.movie_id, k.movie_key,
+  {", ".join(f"CASE WHEN b.movie_id IS NOT NULL THEN {e.format(t='b')} ELSE {e.format(t='a')} END AS {c}" for c, e in _CONFORMED)},
+  k.created_at
+FROM keyed k LEFT JOIN clean a ON a.movie_id = k.movie_id LEFT JOIN clean_2 b ON b.movie_id = k.movie_id"""
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -333,4 +392,12 @@ STATEMENTS = {
     "cpi_revenue_correlation": CPI_REVENUE_CORRELATION,
     "inflation_adjusted_revenue": INFLATION_ADJUSTED_REVENUE,
     "fact_batch_replace": FACT_BATCH_REPLACE,
+    "batch_rerun": BATCH_RERUN,
+    "fact_referential_integrity": FACT_REFERENTIAL_INTEGRITY,
+    "validation_run": VALIDATION_RUN,
+    "daily_refresh": DAILY_REFRESH,
+    "validation_verdict": VALIDATION_VERDICT,
+    "resolve_bridge_keys": RESOLVE_BRIDGE_KEYS,
+    "bridge_load": BRIDGE_LOAD,
+    "upsert": UPSERT,
 }
