@@ -352,6 +352,8 @@ SELECT k.movie_id, k.movie_key,
   k.created_at
 FROM keyed k LEFT JOIN clean a ON a.movie_id = k.movie_id LEFT JOIN clean_2 b ON b.movie_id = k.movie_id"""
 
+CSV_SINK = f"WITH {_SERIES.strip()} SELECT year_month, CAST(cpi_value AS VARCHAR) AS cpi_value FROM series"
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -400,4 +402,5 @@ STATEMENTS = {
     "resolve_bridge_keys": RESOLVE_BRIDGE_KEYS,
     "bridge_load": BRIDGE_LOAD,
     "upsert": UPSERT,
+    "csv_sink": CSV_SINK,
 }
