@@ -354,6 +354,33 @@ FROM keyed k LEFT JOIN clean a ON a.movie_id = k.movie_id LEFT JOIN clean_2 b ON
 
 CSV_SINK = f"WITH {_SERIES.strip()} SELECT year_month, CAST(cpi_value AS VARCHAR) AS cpi_value FROM series"
 
+# Every run cleaned (ids and titles required), with the amounts blanked as the load stores them.
+_ALL_RUNS = f"""{_GENRES_BY_RUN.strip()}, {_SUMMARY.strip()},
+runs AS (
+  SELECT d.batch_id, d.movie_id, d.original_language, d.genres, d.popularity,
+    CASE WHEN d.budget > 1000 THEN d.budget END AS budget, CASE WHEN d.revenue > 1000 THEN d.revenue END AS revenue,
+    s.avg_rating
+  FROM deduped_all d LEFT JOIN summary s ON s.movie_id = d.movie_id
+  WHERE d.movie_id IS NOT NULL AND d.title IS NOT NULL),
+rejected AS (
+  SELECT DISTINCT batch_id FROM runs
+  WHERE length(original_language) > 10 OR round(avg_rating, 3) >= 10
+     OR (budget > 0 AND revenue IS NOT NULL AND abs(round((CAST(revenue AS DOUBLE) - budget) / budget, 4)) >= 1000000)
+     OR budget >= 1000000000000 OR revenue >= 1000000000000
+     OR (NOT isnan(popularity) AND round(popularity, 4) >= 1000000)
+  UNION SELECT DISTINCT batch_id FROM names WHERE length(genre_name) > 50),
+accepted AS (SELECT * FROM runs WHERE batch_id NOT IN (SELECT batch_id FROM rejected)),
+links AS (SELECT DISTINCT n.movie_id, n.genre_name FROM (
+            SELECT batch_id, movie_id, trim(unnest(string_split(genres, '|')), ' ') AS genre_name FROM accepted) n
+          WHERE n.genre_name <> '')"""
+
+GENRE_REVENUE_ALL_BATCHES = f"""WITH {_ALL_RUNS}
+SELECT l.genre_name, count(DISTINCT a.movie_id) AS movie_count, sum(CAST(a.revenue AS DECIMAL(14,2))) AS total_revenue,
+  avg(CAST(CAST(a.revenue AS DECIMAL(14,2)) AS DOUBLE)) AS avg_revenue_per_movie,
+  avg(CAST(CAST(round(a.avg_rating, 3) AS DECIMAL(4,3)) AS DOUBLE)) AS avg_rating
+FROM accepted a JOIN links l ON l.movie_id = a.movie_id
+WHERE a.revenue IS NOT NULL GROUP BY l.genre_name"""
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -403,4 +430,5 @@ STATEMENTS = {
     "bridge_load": BRIDGE_LOAD,
     "upsert": UPSERT,
     "csv_sink": CSV_SINK,
+    "genre_revenue_all_batches": GENRE_REVENUE_ALL_BATCHES,
 }
