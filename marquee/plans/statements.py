@@ -381,6 +381,14 @@ SELECT l.genre_name, count(DISTINCT a.movie_id) AS movie_count, sum(CAST(a.reven
 FROM accepted a JOIN links l ON l.movie_id = a.movie_id
 WHERE a.revenue IS NOT NULL GROUP BY l.genre_name"""
 
+FACT_BATCH_INVENTORY = f"""WITH {_ALL_RUNS}
+SELECT batch_id AS load_batch_id, count(*) AS fact_rows, count(DISTINCT movie_id) AS movies
+FROM accepted GROUP BY batch_id"""
+
+FACT_GRAIN_VIOLATIONS = f"""WITH {_ALL_RUNS}
+SELECT movie_id, count(DISTINCT batch_id) AS n_batches, min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM accepted GROUP BY movie_id HAVING count(DISTINCT batch_id) > 1"""
+
 # Job name -> statement of its result.
 STATEMENTS = {
     "rating_summary": RATING_SUMMARY,
@@ -431,4 +439,6 @@ STATEMENTS = {
     "upsert": UPSERT,
     "csv_sink": CSV_SINK,
     "genre_revenue_all_batches": GENRE_REVENUE_ALL_BATCHES,
+    "fact_batch_inventory": FACT_BATCH_INVENTORY,
+    "fact_grain_violations": FACT_GRAIN_VIOLATIONS,
 }
