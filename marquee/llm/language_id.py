@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.corpus import bodies, hashed_sample
 
-PER_LANGUAGE = 1000
+PER_LANGUAGE = 400
 UNKNOWN = "und"
 BITS = 15
 ORDERS = 4
@@ -111,9 +111,9 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, passes: int = 3,
     languages = sorted(sample["lang"].unique())
     label = np.searchsorted(languages, sample["lang"])
     x = []
-    for buckets, counts in zip(sample["buckets"], sample["counts"]):
+    for buckets, counts in zip(sample.pop("buckets"), sample.pop("counts")):
         v = counts * idf[buckets]
-        x.append((buckets, SCALE * v / v.sum()))
+        x.append((buckets, (SCALE * v / v.sum()).astype(np.float32)))
     order = np.random.default_rng(7).permutation(len(x))
     held, learn = order[::5] if len(x) >= 20 else order, order if len(x) < 20 else np.delete(order, slice(None, None, 5))
 
