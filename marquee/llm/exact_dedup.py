@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from marquee.llm.corpus import bodies, pinned
 
@@ -51,7 +52,7 @@ def fingerprint(data: bytes) -> tuple[int, int]:
     return total
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def text_fingerprint(texts: pd.Series) -> pd.Series:
     pairs = (fingerprint(t.encode("utf-8", "surrogatepass")) for t in texts)
     return pd.Series([x << 31 | y for x, y in pairs], dtype="int64")
