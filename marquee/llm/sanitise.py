@@ -98,8 +98,12 @@ def _words(texts: DataFrame) -> DataFrame:
 def revealing_words(texts: DataFrame, scanned: DataFrame) -> DataFrame:
     """The words that reveal a protected value, one row each."""
     near = scanned.select(F.explode("near").alias("n")).select("n.value", "n.passage", "n.words")
+    around = (scanned.select("doc_id", F.explode(F.array_distinct(F.flatten("near.words"))).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("around")))
     together = pinned(near.distinct().select("value", F.explode("words").alias("word"))
-                      .groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT))
+                      .groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT)
+                      # A word near many values names none of them: it needn't be counted in all texts.
+                      .join(around, "word").where(F.col("both") >= CERTAINTY * F.col("around")).drop("around"))
     suspects = pinned(together.select("word").distinct())
     if suspects.isEmpty():
         return suspects
