@@ -167,15 +167,7 @@ def rating_clusters(enriched: DataFrame, key: str = "movie_id",
     if not centres:
         empty = assigned.select(key, F.col("raw_cluster").alias("rating_cluster"))
         return empty, ClusterModel(scaler, [])
-    with_rating = assigned.join(rows.select(key, features[0]), key)
-    # One row per raw cluster: rank them on the driver and relabel with a CASE expression.
-    means = (with_rating.groupBy("raw_cluster").agg(F.avg(features[0]).alias("m"))
-                        .orderBy(F.col("m").asc_nulls_last(), F.col("raw_cluster")).collect())
-    label_of_raw = {r["raw_cluster"]: i for i, r in enumerate(means)}
-    relabel = None
-    for raw, label in label_of_raw.items():
-        cond = F.col("raw_cluster") == raw
-        relabel = F.when(cond, label) if relabel is None else relabel.when(cond, label)
-    ordered_centres = [centres[raw] for raw, _ in sorted(label_of_raw.items(), key=lambda kv: kv[1])]
-    labelled = assigned.select(key, relabel.cast("int").alias("rating_cluster"))
-    return labelled, ClusterModel(scaler, ordered_centres)
+    # Scaling keeps the order of means, so the scaled rating ranks the clusters.
+    labelled = rank_relabel(assigned, value=z_name(features[0]))
+    labels = labelled.select("raw_cluster", "rating_cluster").distinct().orderBy("rating_cluster").collect()
+    return labelled.select(key, "rating_cluster"), ClusterModel(scaler, [centres[r["raw_cluster"]] for r in labels])

@@ -44,22 +44,16 @@ def upsert(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key
     ``natural``.
     """
     natural = list(natural)
-    e = existing.withColumn("_in_existing", F.lit(True)).alias("e")
-    i = incoming.select(*natural, *attributes).withColumn("_in_incoming", F.lit(True)).alias("i")
-    joined = e.join(i, natural, "full_outer")
-    picked = [F.when(F.col("i._in_incoming"), F.col(f"i.{a}")).otherwise(F.col(f"e.{a}")).alias(a)
-              for a in attributes]
-    extra = []
+    incoming = incoming.select(*natural, *attributes)
+    e, i = existing.alias("e"), incoming.withColumn("_given", F.lit(True)).alias("i")
+    kept = e.join(i, natural, "left").select(*[
+        F.when(F.col("i._given"), F.col(f"i.{c}")).otherwise(F.col(f"e.{c}")).alias(c) if c in attributes
+        else F.col(c if c in natural else f"e.{c}").alias(c) for c in existing.columns])
+    fresh = incoming.join(existing.select(*natural), natural, "left_anti")
     if created is not None:
-        extra.append(F.when(F.col("e._in_existing"), F.col(f"e.{created}"))
-                      .otherwise(F.lit(load_time).cast("timestamp")).alias(created))
-    merged = joined.select(*natural, F.col(f"e.{key}").alias(key), *picked, *extra,
-                           F.col("e._in_existing").alias("_in_existing"))
-    kept = merged.filter(F.col("_in_existing").isNotNull()).drop("_in_existing")
+        fresh = fresh.withColumn(created, F.lit(load_time).cast("timestamp"))
     first = max_key(existing, key) if start is None else start
-    fresh = append_keys(merged.filter(F.col("_in_existing").isNull()).drop("_in_existing", key),
-                        natural, key, first)
-    return kept.unionByName(fresh).select(*existing.columns)
+    return kept.unionByName(append_keys(fresh, natural, key, first).select(*existing.columns))
 
 
 def key_members(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key: str) -> DataFrame:

@@ -136,7 +136,7 @@ def inflation_adjusted_revenue(monthly: DataFrame, dim_cpi: DataFrame) -> DataFr
     """
     latest = dim_cpi.agg(F.max(F.struct("year_month", "cpi_value")).alias("_r")).first()["_r"]
     ref = F.lit(float(latest["cpi_value"])) if latest is not None else F.lit(None).cast("double")
-    real = F.col("monthly_revenue").cast("double") * ref / F.col("cpi_value").cast("double")
+    real = F.try_divide(F.col("monthly_revenue").cast("double") * ref, F.col("cpi_value").cast("double"))
     return monthly.select("year_month", "monthly_revenue", real.alias("real_revenue"))
 
 
@@ -185,10 +185,15 @@ def cluster_profile(movie_facts: DataFrame) -> DataFrame:
 
 
 def register_views(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, dim_genre: DataFrame,
-                   dim_date: DataFrame, dim_cpi: DataFrame, log: DataFrame | None = None) -> list[str]:
-    """Register the dashboard reports as temporary views; returns their names."""
+                   dim_date: DataFrame, dim_cpi: DataFrame, log: DataFrame | None = None,
+                   batches: str = "latest") -> list[str]:
+    """Register the dashboard reports as temporary views; returns their names.
+
+    Every movie counts once, with its latest batch, unless ``batches`` is ``all``.
+    """
     from marquee.operators.relational import latest_batch_rows
 
+    facts = choose_batches(facts, batches)
     monthly = cpi_vs_boxoffice(facts, dim_date, dim_cpi)
     views = {
         "vw_genre_revenue": genre_revenue(facts, bridge, dim_genre),

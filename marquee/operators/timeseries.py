@@ -51,12 +51,12 @@ def period_change_calendar(series: DataFrame, value: str = "cpi_value", order: s
 
 def growth_rates(series: DataFrame, value: str = "cpi_value", order: str = "year_month",
                  partition_by: Sequence[str] = (), out: str = "rate") -> DataFrame:
-    """Rate of each row against the previous row; the first row of a series is left out."""
+    """Rate of each row against the previous row; the first row of a series is left out, and a level of zero gives NULL."""
     w = Window.partitionBy(*partition_by).orderBy(order)
     prev = F.lag(value, 1).over(w)
     return (series.withColumn("_prev", prev)
                   .filter(F.col("_prev").isNotNull())
-                  .withColumn(out, F.col(value) / F.col("_prev") - 1)
+                  .withColumn(out, F.try_divide(F.col(value), F.col("_prev")) - 1)
                   .drop("_prev"))
 
 

@@ -19,8 +19,8 @@ from marquee.operators.keys import append_keys, max_key
 from marquee.operators.relational import rating_summary
 from marquee.plans.transform import load_time_of, run_transform
 from marquee.plans.warehouse import LoadRejected, Staged, Warehouse, WarehouseState, load_batch
-from marquee.schemas import VALIDATION_LOG
-from marquee.sources.parquet_io import read_parquet
+from marquee.schemas import ETL_VALIDATION_LOG, VALIDATION_LOG
+from marquee.sources.parquet_io import read_or_empty
 
 
 TRANSFORM_WORKERS = 4
@@ -38,10 +38,7 @@ class CheckLog:
         self.location = location.rstrip("/")
 
     def read(self) -> DataFrame:
-        try:
-            return read_parquet(self.spark, self.location, VALIDATION_LOG)
-        except Exception:  # no log written yet
-            return self.spark.createDataFrame([], VALIDATION_LOG)
+        return read_or_empty(self.spark, self.location, VALIDATION_LOG)
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*VALIDATION_LOG.fieldNames()).write.mode("append").parquet(self.location)
@@ -63,6 +60,17 @@ def _check_order() -> F.Column:
     return order.otherwise(len(quality.CHECK_NAMES))
 
 
+class LogRejected(Exception):
+    """Check results that break a declared rule of the log; nothing was appended."""
+
+
+def check_log_rows(rows: DataFrame) -> None:
+    """Raises :class:`LogRejected` if rows break the log's required columns, unique ids or text lengths."""
+    broken = quality.table_violations(rows, ETL_VALIDATION_LOG, {}).select(*quality.VIOLATION_COLUMNS).collect()
+    if broken:
+        raise LogRejected(", ".join(f"{r['column_name']} {r['rule']}={r['violations']}" for r in broken))
+
+
 def append_results(log: CheckLog, results: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
     """Append one check run; run ids follow the log's largest id, in check order."""
     start = max_key(log.read(), "run_id")
@@ -73,6 +81,7 @@ def append_results(log: CheckLog, results: DataFrame, batch_id: str, run_time: d
         _check_order().alias("_order"),
     )
     keyed = append_keys(rows, ["_order", "check_name"], "run_id", start).drop("_order")
+    check_log_rows(keyed)
     log.append(keyed)
     return keyed.select(*VALIDATION_LOG.fieldNames())
 

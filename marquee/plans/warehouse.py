@@ -145,15 +145,22 @@ class Warehouse:
     def manifest_dir(self) -> str:
         return f"{self.location}/manifests"
 
-    def state(self) -> WarehouseState:
+    def _manifest_files(self) -> list[str]:
+        """All manifests by name; listing opens none of them."""
         try:
-            rows = self.spark.read.schema(MANIFEST).json(f"{self.manifest_dir}/*").collect()
-        except AnalysisException:
-            rows = []
-        if not rows:
+            return self.spark.read.schema(MANIFEST).option("recursiveFileLookup", True).json(self.manifest_dir).inputFiles()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def state(self) -> WarehouseState:
+        files = self._manifest_files()
+        if not files:
             return WarehouseState(self.spark, self.location)
-        version = max(r["version"] for r in rows)
-        current = [r for r in rows if r["version"] == version]
+        newest = max(files).rpartition("/")[0]  # the folder names sort by version
+        current = self.spark.read.schema(MANIFEST).json(newest).collect()
+        version = current[0]["version"]
         state = WarehouseState(self.spark, self.location, version)
         for r in current:
             entry = Entry(r["path"], r["row_count"] or 0, r["max_key"] or 0)
@@ -185,13 +192,17 @@ class Warehouse:
         return Entry(path, int(got.get("n") or 0), int(got.get("k") or 0) if key is not None else 0)
 
     def commit(self, state: WarehouseState) -> WarehouseState:
-        """Write the manifest of ``state`` as the next version; this is the commit point."""
+        """Write the manifest of ``state`` as the next version; this is the commit point.
+
+        A version has one fixed name that is never overwritten, so the second of
+        two loads that started from the same state fails and can be tried again.
+        """
         version = state.version
         rows = [(version, "table", n, None, e.path, e.row_count, e.max_key) for n, e in state.tables.items()]
         rows += [(version, "facts", FACTS, b, e.path, e.row_count, e.max_key)
                  for b, e in state.fact_batches.items()]
         rows += [(version, "applied", None, b, None, None, None) for b in state.applied]
-        path = f"{self.manifest_dir}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.manifest_dir}/v{version:08d}"
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("errorifexists").json(path)
         return state
 

@@ -24,9 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions import utc_day
 from marquee.schemas import RATINGS
+from marquee.sources.parquet_io import read_or_empty
 
 # Ratings may arrive this long after their rated_at and must still count.
 RATING_LATENESS = "41 days"
+# Repeated deliveries arrive within an hour of the first.
+REPEATS_WITHIN = "2 hours"
 DEDUP_KEYS = ("movie_id", "user_id", "rating", "rated_at")
 
 
@@ -41,6 +44,15 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream over the table ``name`` in ``folder``, be it one file or a folder of part files."""
+    path = f"{folder}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(f.endswith(f"/{name}.parquet") for f in files):
+        return read_stream(spark, folder, schema, f"{name}.parquet")
+    return read_stream(spark, path, schema)
+
+
 def _versioned_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -50,17 +62,19 @@ def _versioned_writer(sink: str) -> Callable[[DataFrame, int], None]:
 def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Current table of an update-mode sink: per key, the row of the greatest micro-batch."""
     cols = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        updates = spark.read.parquet(sink)
-    except Exception:  # nothing committed yet
-        return spark.createDataFrame([], schema)
+    updates = read_or_empty(spark, sink, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
     best = F.max_by(F.struct(*cols), F.col("batch"))
     return (updates.groupBy(*keys).agg(best.alias("_row"))
                    .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
 def _run(query: StreamingQuery, timeout_s: int | None) -> StreamingQuery:
-    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    """Wait until all landed files are processed; a passed time limit stops the stream and is an error."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_s} s with files left; its checkpoint keeps what is done")
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -114,16 +128,16 @@ def daily_ratings_table(spark: SparkSession, sink: str) -> DataFrame:
     return latest_rows(spark, sink, ["day"], DAILY)
 
 
-def dedup_ratings_stream(ratings: DataFrame, sink: str, checkpoint: str, lateness: str = RATING_LATENESS,
+def dedup_ratings_stream(ratings: DataFrame, sink: str, checkpoint: str, repeats_within: str = REPEATS_WITHIN,
                          timeout_s: int | None = None) -> StreamingQuery:
     """Append each distinct rating once; repeats (equal in every column, NULLs equal) are dropped.
 
-    A key's state lives until the watermark passes its ``rated_at`` by
-    ``lateness``, which covers repeats arriving within an hour of the first
-    copy and first copies arriving up to ``lateness`` late.
+    The watermark follows the time of arrival, so no first copy is too late,
+    however old its ``rated_at`` is. A key's state lives for ``repeats_within``
+    after its arrival; repeats come within an hour.
     """
-    deduped = (ratings.withWatermark("rated_at", lateness)
-                      .dropDuplicatesWithinWatermark(list(DEDUP_KEYS)))
+    deduped = (ratings.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", repeats_within)
+                      .dropDuplicatesWithinWatermark(list(DEDUP_KEYS)).drop("_arrived"))
     query = (deduped.writeStream.format("parquet").outputMode("append")
                     .option("path", sink).option("checkpointLocation", checkpoint)
                     .trigger(availableNow=True).start())
@@ -131,35 +145,29 @@ def dedup_ratings_stream(ratings: DataFrame, sink: str, checkpoint: str, latenes
 
 
 def dedup_ratings_table(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        return spark.read.schema(RATINGS).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], RATINGS)
+    return read_or_empty(spark, sink, RATINGS)
 
 
 # ------------------------------------------------------- catalogue landing
 
 
-def catalog_upsert_stream(catalog: DataFrame, apply_unit: Callable[[DataFrame, str], None],
-                          applied: Callable[[], set[str]], checkpoint: str,
+def catalog_upsert_stream(catalog: DataFrame, apply_unit: Callable[[DataFrame, str], None], landed: str, checkpoint: str,
                           timeout_s: int | None = None) -> StreamingQuery:
-    """Apply each landed run (one ``batch_id``) in ascending order, once.
+    """Apply each landed run (one ``batch_id``) in ascending order, with all of its rows.
 
-    ``applied()`` reports the units already in the target; a micro-batch
-    replayed after a crash skips them, so no unit is applied twice even if
-    the crash came between the apply and the checkpoint commit.
+    Every micro-batch's rows are kept under ``landed``. If more files of a run
+    arrive later, the run is applied again with all its rows so far, and so are
+    the runs after it, which keeps the order. Applying a run must replace what it
+    did before; then a micro-batch replayed after a crash changes nothing.
     """
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            units = sorted(r["batch_id"] for r in batch.select("batch_id").distinct().collect()
-                           if r["batch_id"] is not None)
-            for unit in units:
-                if unit in applied():
-                    continue
-                apply_unit(batch.filter(F.col("batch_id") == F.lit(unit)), unit)
-        finally:
-            batch.unpersist()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landed}/micro_batch={batch_id}")
+        first = batch.sparkSession.read.parquet(f"{landed}/micro_batch={batch_id}").agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        rows = batch.sparkSession.read.parquet(landed).drop("micro_batch").where(F.col("batch_id") >= first)
+        for unit in sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect()):
+            apply_unit(rows.filter(F.col("batch_id") == F.lit(unit)), unit)
 
     query = (catalog.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
                     .trigger(availableNow=True).start())

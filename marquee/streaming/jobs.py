@@ -12,53 +12,48 @@ from marquee.schemas import MOVIES_METADATA, RATINGS
 from marquee.sources import tables
 from marquee.streaming import feeds
 
-STREAM_TIMEOUT_S = 1800
-
-
 def _ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.read_stream(spark, source_dir, RATINGS, "ratings.parquet")
+    return feeds.table_stream(spark, source_dir, "ratings", RATINGS)
 
 
 def ratings_stream_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-summary")
-    feeds.rating_summary_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint", STREAM_TIMEOUT_S)
+    feeds.rating_summary_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint")
     return feeds.rating_summary_table(spark, f"{run}/sink")
 
 
 def ratings_stream_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-daily")
-    feeds.daily_ratings_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint",
-                               timeout_s=STREAM_TIMEOUT_S)
+    feeds.daily_ratings_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint")
     return feeds.daily_ratings_table(spark, f"{run}/sink")
 
 
 def ratings_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-dedup")
-    feeds.dedup_ratings_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint",
-                               timeout_s=STREAM_TIMEOUT_S)
+    feeds.dedup_ratings_stream(_ratings(spark, source_dir), f"{run}/sink", f"{run}/checkpoint")
     return feeds.dedup_ratings_table(spark, f"{run}/sink")
 
 
 def apply_catalog_stream(spark: SparkSession, catalog: DataFrame, ratings: DataFrame, observations: DataFrame,
                          warehouse: Warehouse, work_dir: str, checkpoint: str,
-                         timeout_s: int | None = STREAM_TIMEOUT_S) -> Warehouse:
+                         timeout_s: int | None = None) -> Warehouse:
     """Apply every catalogue run that has landed in ``catalog`` (a stream) to ``warehouse``, in run order.
 
     Each run is transformed and loaded with the warehouse rules; a rejected
-    run changes nothing. Runs already in the warehouse are skipped, so a
-    restart applies no run twice.
+    run changes nothing. A restart goes on with what has landed since; later
+    files of a run apply that run again, whole.
     """
     summary = rating_summary(ratings).checkpoint()
 
     def apply_unit(rows: DataFrame, unit: str) -> None:
-        staged, _ = transform.run_transform(rows, ratings, observations, f"{work_dir}/staging/{unit}",
+        staged, _ = transform.run_transform(rows, ratings, observations, new_run_dir(spark, f"staging-{unit}"),
                                             summary=summary)
         try:
             load_batch(warehouse, staged, unit, transform.load_time_of(rows))
         except LoadRejected:
             pass  # a rejected run changes nothing
 
-    feeds.catalog_upsert_stream(catalog, apply_unit, lambda: set(warehouse.state().applied), checkpoint, timeout_s)
+    feeds.catalog_upsert_stream(catalog, apply_unit, f"{work_dir}/landed", checkpoint, timeout_s)
     return warehouse
 
 
@@ -66,7 +61,7 @@ def catalog_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The movie dimension after applying every landed catalogue run as it arrives."""
     run = new_run_dir(spark, "stream-catalog")
     warehouse = Warehouse(spark, f"{run}/warehouse")
-    catalog = feeds.read_stream(spark, source_dir, MOVIES_METADATA, "movies_metadata.parquet")
+    catalog = feeds.table_stream(spark, source_dir, "movies_metadata", MOVIES_METADATA)
     apply_catalog_stream(spark, catalog, tables.read_ratings(spark, source_dir),
                          tables.read_observations(spark, source_dir), warehouse, run, f"{run}/checkpoint")
     return warehouse.state().table("dim_movie")

@@ -1,3 +1,4 @@
+from datetime import datetime
 from decimal import Decimal
 
 from marquee.operators import reports
@@ -39,8 +40,9 @@ def test_grain_violations(spark):
 
 
 def test_views_are_registered(spark):
-    facts = spark.createDataFrame([(1, 1, 1, Decimal("5000.00"), Decimal("3.500"), 4, 0)],
-                                  "movie_key bigint, date_key bigint, cpi_key bigint, revenue_usd decimal(14,2), avg_rating decimal(4,3), rating_count bigint, rating_cluster smallint")
+    row = (1, 1, 1, Decimal("5000.00"), Decimal("3.500"), 4, 0)
+    facts = spark.createDataFrame([(*row, "A", datetime(2024, 3, 1)), (*row, "B", datetime(2024, 3, 2))],
+                                  "movie_key bigint, date_key bigint, cpi_key bigint, revenue_usd decimal(14,2), avg_rating decimal(4,3), rating_count bigint, rating_cluster smallint, load_batch_id string, loaded_at timestamp")
     movies = spark.createDataFrame([(1, 10, "T", None)], "movie_key bigint, movie_id bigint, title string, release_date date")
     bridge = spark.createDataFrame([(1, 1)], "movie_key bigint, genre_key bigint")
     genre = spark.createDataFrame([(1, "Drama")], "genre_key bigint, genre_name string")
@@ -49,11 +51,12 @@ def test_views_are_registered(spark):
     names = reports.register_views(facts, movies, bridge, genre, dates, cpi)
     assert "vw_genre_revenue" in names
     assert spark.sql("SELECT movie_count FROM vw_genre_revenue").first()[0] == 1
+    # The same run loaded under two batch ids counts once.
+    assert spark.sql("SELECT total_revenue FROM vw_genre_revenue").first()[0] == Decimal("5000.00")
     assert spark.sql("SELECT cluster_label FROM vw_top_rated_clusters").first()[0] == "Low-rated"
 
 
 def test_latest_facts_keep_one_batch_per_movie(spark):
-    from datetime import datetime
     facts = spark.createDataFrame([
         (1, "A", datetime(2024, 3, 1)), (1, "B", datetime(2024, 3, 2)), (2, "A", datetime(2024, 3, 1)),
         (2, "A", datetime(2024, 3, 1))], "movie_key bigint, load_batch_id string, loaded_at timestamp")

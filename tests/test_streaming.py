@@ -89,3 +89,38 @@ def test_catalog_stream_restart_applies_each_run_once(spark, data_dir, scratch):
     final = wh.state()
     assert final.applied == runs and final.version == first.version + 1
     assert set(final.fact_batches) == set(runs)
+
+
+def test_time_limit_is_an_error(spark, scratch):
+    import pytest
+
+    _land(spark, f"{scratch}/landing", [_rows(5, k) for k in range(40)])
+    with pytest.raises(TimeoutError):
+        feeds.rating_summary_stream(_stream(spark, f"{scratch}/landing"), f"{scratch}/sink", f"{scratch}/ckpt", timeout_s=1)
+
+
+def test_table_of_several_files_is_read_whole(spark, scratch):
+    from marquee.streaming.jobs import ratings_stream_summary
+
+    rows = _rows(30, 0) + _rows(30, 5)
+    spark.createDataFrame(rows, RATINGS).repartition(3).write.parquet(f"{scratch}/ratings.parquet")
+    got = {r["movie_id"]: r["rating_count"] for r in ratings_stream_summary(spark, scratch).collect()}
+    assert got == {k: 12 for k in range(5)}
+
+
+def test_first_copies_a_year_late_are_kept(spark, scratch):
+    new = [(1, 1, 4.0, datetime(2024, 3, 1))]
+    late = [(1, 2, 3.0, datetime(2023, 1, 1)), (1, 3, 3.0, datetime(2023, 2, 1)), new[0]]
+    _land(spark, f"{scratch}/landing", [new, late[:1], late[1:]])
+    feeds.dedup_ratings_stream(_stream(spark, f"{scratch}/landing"), f"{scratch}/sink", f"{scratch}/ckpt", timeout_s=300)
+    assert sorted(r["user_id"] for r in feeds.dedup_ratings_table(spark, f"{scratch}/sink").collect()) == [1, 2, 3]
+
+
+def test_run_in_two_files_is_applied_whole_and_in_order(spark, scratch):
+    schema, seen = "batch_id string, movie_id long", []
+    for k, rows in enumerate([[("r1", 1)], [("r2", 5)], [("r1", 2)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landing/f{k}")
+        stream = feeds.read_stream(spark, f"{scratch}/landing/*", spark.createDataFrame([], schema).schema, "*.parquet")
+        feeds.catalog_upsert_stream(stream, lambda df, unit: seen.append((unit, sorted(r["movie_id"] for r in df.collect()))),
+                                    f"{scratch}/landed", f"{scratch}/ckpt", timeout_s=300)
+    assert seen == [("r1", [1]), ("r2", [5]), ("r1", [1, 2]), ("r2", [5])]

@@ -65,3 +65,31 @@ def test_batch_ids_are_text(spark, scratch):
     load_batch(wh, _staged(spark, [1]), "run_007", T1)
     state = load_batch(wh, _staged(spark, [2]), "run_7", T1)
     assert _fact_counts(state) == {"run_007": 1, "run_7": 1}
+
+
+def test_second_of_two_writers_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from marquee.plans.warehouse import Warehouse, WarehouseState
+
+    wh = Warehouse(spark, f"{scratch}/two")
+    assert wh.state().version == 0
+    wh.commit(WarehouseState(spark, wh.location, 1, applied=["a"]))
+    with pytest.raises(AnalysisException):
+        wh.commit(WarehouseState(spark, wh.location, 1, applied=["b"]))
+    wh.commit(WarehouseState(spark, wh.location, 2, applied=["a", "c"]))
+    assert wh.state().applied == ["a", "c"] and wh.state().version == 2
+
+
+def test_check_log_refuses_a_status_that_is_too_long(spark, scratch):
+    import pytest
+
+    from marquee.plans.refresh import CheckLog, LogRejected, append_results
+
+    log = CheckLog(spark, f"{scratch}/log")
+    results = "check_name string, status string, details string"
+    append_results(log, spark.createDataFrame([("a", "PASS", None)], results), "b", datetime(2024, 3, 1))
+    with pytest.raises(LogRejected):
+        append_results(log, spark.createDataFrame([("a", "ELEVENCHARS", None)], results), "b", datetime(2024, 3, 2))
+    assert log.read().count() == 1
