@@ -29,7 +29,7 @@ from marquee.llm.corpus import bodies
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 18
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
