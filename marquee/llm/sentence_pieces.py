@@ -6,7 +6,7 @@ character map, the mark that stands for a space, unigram scores or merges in
 score order, and bytes for characters without a piece.
 
 Where no piece goes on past the end of a word, a text's ids are those of its
-words. New words are encoded in batches on all threads; each is also encoded by
+words, and likewise for a comma or full stop that no piece joins to a letter. New words are encoded in batches on all threads; each is also encoded by
 the ``sentencepiece`` library and must give the same ids.
 """
 
@@ -29,7 +29,8 @@ from marquee.llm.corpus import bodies
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-MOST_WORDS = 1 << 18
+MOST_WORDS = 1 << 19
+LONGEST_WORD = 100
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -118,33 +119,43 @@ class PieceCodec:
         self.by_word = (self.model.dummy_prefix and not self.model.trim and not self.model.charsmap
                         and not any(MARK in p.lstrip(MARK) for p, _, _ in self.model.pieces))
         self.run = re.compile(f"  |^ | $|{MARK}")
+        ids = {p: k for k, (p, _, kind) in enumerate(self.model.pieces) if kind == NORMAL}
+        self.closing = {c: struct.pack("<I", ids[c]) for c in ",." if self.by_word and c in ids
+                        and not any(re.search(rf"[^\W\d_]\{c}", p) for p, _, _ in self.model.pieces)}
         self.words: dict[str, bytes] = {}
         self.differing: set[str] = set()
         self.bytes_of = [bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(MARK, " ").encode()
                          for p, _, kind in self.model.pieces]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Encode texts in one batch and compare with the measure."""
-        if len(self.words) + len(new) > MOST_WORDS:
-            self.words.clear()
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        for text, ours, theirs in zip(new, found, self.measure.encode(new, num_threads=1)):
+        closed = [w for w in new if w[-1:] in self.closing and w[-2:-1].isalpha()]
+        texts = sorted(new.difference(closed).union(w[:-1] for w in closed).difference(self.words))
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        for text, ours, theirs in zip(texts, found, self.measure.encode(texts, num_threads=1)):
             ids = ours.ids
             self.words[text] = array("I", ids).tobytes()
             if ids != theirs:
                 self.differing.add(text)
+        for word in closed:
+            self.words[word] = self.words[word[:-1]] + self.closing[word[-1]]
+            if word[:-1] in self.differing:
+                self.differing.add(word)
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
         """Each text's ids, as packed unsigned 32-bit integers, and whether all agree with the measure."""
         parts = [t.split(" ") if self.by_word and not self.run.search(t) and t else [t] for t in texts]
-        new = {w for p in parts for w in p if w not in self.words}
+        every = set().union(*parts)
+        new = every.difference(self.words)
         if len(self.words) + len(new) > MOST_WORDS:
-            new = {w for p in parts for w in p}
-        self._learn(sorted(new))
+            self.words.clear()
+            new = every
+        self._learn(new)
         rows = [(b"".join(map(self.words.__getitem__, p)), not self.differing or self.differing.isdisjoint(p)) for p in parts]
-        for p in parts:
-            if len(p) == 1:
-                self.words.pop(p[0], None)
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                self.words.pop(word, None)
+                self.words.pop(word[:-1], None)
         return rows
 
     def decode(self, ids: bytes) -> str:
