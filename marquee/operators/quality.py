@@ -57,29 +57,35 @@ def _as_rows(stats: DataFrame, names: list[str]) -> DataFrame:
     return stats.select(F.inline(pairs))
 
 
-def movie_dimension_counts(dim_movie: DataFrame) -> DataFrame:
+def title_counts(dim_movie: DataFrame) -> DataFrame:
     stats = dim_movie.agg(
         F.count(F.lit(1)).alias("row_count_min_threshold"),
         F.count_if(F.col("title").isNull() | (F.col("title") == "")).alias("no_null_movie_titles"),
     )
+    return _as_rows(stats, ["row_count_min_threshold", "no_null_movie_titles"])
+
+
+def duplicate_counts(dim_movie: DataFrame) -> DataFrame:
     dups = (dim_movie.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
                      .filter(F.col("n") > 1)
                      .agg(F.count(F.lit(1)).alias("duplicate_movie_ids")))
-    return (_as_rows(stats, ["row_count_min_threshold", "no_null_movie_titles"])
-            .unionByName(_as_rows(dups, ["duplicate_movie_ids"])))
+    return _as_rows(dups, ["duplicate_movie_ids"])
 
 
-def fact_counts(facts: DataFrame, dim_movie: DataFrame) -> DataFrame:
+def fact_counts(facts: DataFrame) -> DataFrame:
     lo, hi = RATING_BOUNDS
     stats = facts.agg(
         F.count_if(F.col("revenue_usd") < 0).alias("revenue_non_negative"),
         F.count_if(~F.col("avg_rating").between(lo, hi)).alias("rating_within_bounds"),
         F.count_if(F.col("date_key").isNotNull() & F.col("cpi_key").isNull()).alias("cpi_coverage"),
     )
+    return _as_rows(stats, ["revenue_non_negative", "rating_within_bounds", "cpi_coverage"])
+
+
+def orphan_counts(facts: DataFrame, dim_movie: DataFrame) -> DataFrame:
     orphans = orphan_rows(facts.select("movie_key"), dim_movie, "movie_key").agg(
         F.count(F.lit(1)).alias("fact_referential_integrity"))
-    return (_as_rows(orphans, ["fact_referential_integrity"])
-            .unionByName(_as_rows(stats, ["revenue_non_negative", "rating_within_bounds", "cpi_coverage"])))
+    return _as_rows(orphans, ["fact_referential_integrity"])
 
 
 def judge(counts: DataFrame, checks: tuple[Check, ...] = CHECKS) -> DataFrame:
@@ -98,16 +104,21 @@ def judge(counts: DataFrame, checks: tuple[Check, ...] = CHECKS) -> DataFrame:
 
 def check_suite(dim_movie: DataFrame, facts: DataFrame) -> DataFrame:
     """All seven checks over a warehouse state; every check runs whatever the others find."""
-    counts = movie_dimension_counts(dim_movie).unionByName(fact_counts(facts, dim_movie))
+    counts = (title_counts(dim_movie).unionByName(duplicate_counts(dim_movie))
+              .unionByName(orphan_counts(facts, dim_movie)).unionByName(fact_counts(facts)))
     return judge(counts)
 
 
-def single_check(name: str, dim_movie: DataFrame, facts: DataFrame) -> DataFrame:
-    """One check's row; only the tables that check reads are scanned."""
-    if name in ("row_count_min_threshold", "no_null_movie_titles", "duplicate_movie_ids"):
-        counts = movie_dimension_counts(dim_movie)
+def single_check(name: str, dim_movie: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """One check's row, from one pass over the tables it reads; checks of the movie dimension need no ``facts``."""
+    if name == "duplicate_movie_ids":
+        counts = duplicate_counts(dim_movie)
+    elif name in ("row_count_min_threshold", "no_null_movie_titles"):
+        counts = title_counts(dim_movie)
+    elif name == "fact_referential_integrity":
+        counts = orphan_counts(facts, dim_movie)
     else:
-        counts = fact_counts(facts, dim_movie)
+        counts = fact_counts(facts)
     return judge(counts.filter(F.col("check_name") == name))
 
 

@@ -211,9 +211,9 @@ def movie_facts(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN) ->
 
 
 def resolve_bridge_keys(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN) -> DataFrame:
-    state = _loaded(spark, source_dir, batch)
+    """The first load's bridge rows; they need the catalogue alone."""
     pairs = cleaning.explode_tags(_clean(spark, source_dir, batch))
-    return relational.resolve_bridge_keys(pairs, state.table("dim_movie"), state.table("dim_genre"))
+    return relational.resolve_bridge_keys(pairs, dim_movie(spark, source_dir, batch), dim_genre(spark, source_dir, batch))
 
 
 def resolve_fact_keys(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN,
@@ -435,13 +435,21 @@ def _single(name: str):
     return job
 
 
-row_count_min_threshold = _single("row_count_min_threshold")
-no_null_movie_titles = _single("no_null_movie_titles")
+def _catalogue_check(name: str):
+    def job(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN) -> DataFrame:
+        return quality.single_check(name, dim_movie(spark, source_dir, batch))
+    job.__name__ = name
+    job.__doc__ = f"The {name} check over the movie dimension of one run; reads the catalogue alone."
+    return job
+
+
+row_count_min_threshold = _catalogue_check("row_count_min_threshold")
+no_null_movie_titles = _catalogue_check("no_null_movie_titles")
 fact_referential_integrity = _single("fact_referential_integrity")
 revenue_non_negative = _single("revenue_non_negative")
 rating_within_bounds = _single("rating_within_bounds")
 cpi_coverage = _single("cpi_coverage")
-duplicate_movie_ids = _single("duplicate_movie_ids")
+duplicate_movie_ids = _catalogue_check("duplicate_movie_ids")
 
 
 def _check_run(spark: SparkSession, source_dir: str, batch: str, run_time: datetime | None):
