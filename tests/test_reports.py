@@ -63,3 +63,21 @@ def test_latest_facts_keep_one_batch_per_movie(spark):
     got = sorted((r["movie_key"], r["load_batch_id"]) for r in reports.choose_batches(facts).collect())
     assert got == [(1, "B"), (2, "A"), (2, "A")]
     assert reports.choose_batches(facts, "all").count() == 4
+
+
+def test_cluster_profile_skips_missing_values(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, 2.0, 10, 1.0), (2, 0, 3.0, 30, float("nan")), (3, 2, 4.5, 7, 5.0), (4, None, None, None, None)],
+        "movie_id bigint, rating_cluster int, avg_rating double, rating_count bigint, popularity double")
+    got = {tuple(r)[1:] for r in reports.cluster_profile(rows).collect()}
+    assert got == {(2, 2.5, 20.0, 1.0), (1, 4.5, 7.0, 5.0), (1, None, None, None)}
+
+
+def test_genre_mix_and_approximate_count_take_each_movie_once(spark):
+    facts = spark.createDataFrame([(1, 0, Decimal("5000")), (1, 0, Decimal("6000")), (2, 0, None), (3, None, Decimal("9"))],
+                                  "movie_key bigint, rating_cluster smallint, revenue_usd decimal(14,2)")
+    bridge = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 1)], "movie_key bigint, genre_key bigint")
+    genre = spark.createDataFrame([(1, "Drama"), (2, "War")], "genre_key bigint, genre_name string")
+    mix = sorted((r["genre_name"], r["movie_count"]) for r in reports.genre_cluster_mix(facts, bridge, genre).collect())
+    assert mix == [("Drama", 1), ("Drama", 2), ("War", 1)]
+    assert {tuple(r) for r in reports.approx_genre_movie_count(facts, bridge, genre).collect()} == {("Drama", 2), ("War", 1)}
