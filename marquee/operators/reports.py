@@ -80,6 +80,16 @@ def genre_revenue_trend(facts: DataFrame, bridge: DataFrame, dim_genre: DataFram
     return rows.groupBy("genre_name", "year").agg(*_revenue_measures())
 
 
+def genre_rating_trend(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Rated movies and their mean stored rating per genre and release year, with or without revenue.
+
+    Every movie weighs the same, however many ratings it has; undated facts are left out.
+    """
+    dated = facts.filter(F.col("avg_rating").isNotNull()).join(dim_date.select("date_key", "year"), "date_key")
+    return genre_rows(dated, bridge, dim_genre).groupBy("genre_name", "year").agg(
+        F.count_distinct("movie_key").alias("movie_count"), F.avg(F.col("avg_rating").cast("double")).alias("avg_rating"))
+
+
 def approx_genre_movie_count(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame,
                              lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct movies with revenue per genre (one HLL sketch per genre, merged map-side)."""

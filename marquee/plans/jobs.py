@@ -534,6 +534,12 @@ def genre_revenue_trend(spark: SparkSession, source_dir: str, batch: str = FIRST
                                        s.table("dim_date"))
 
 
+def genre_rating_trend(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN) -> DataFrame:
+    s = _loaded(spark, source_dir, batch)
+    return reports.genre_rating_trend(s.table(FACTS), s.table("dim_movie_genre"), s.table("dim_genre"),
+                                      s.table("dim_date"))
+
+
 def approx_genre_movie_count(spark: SparkSession, source_dir: str, batch: str = FIRST_RUN) -> DataFrame:
     s = _loaded(spark, source_dir, batch)
     return reports.approx_genre_movie_count(s.table(FACTS), s.table("dim_movie_genre"), s.table("dim_genre"))

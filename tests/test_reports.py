@@ -81,3 +81,13 @@ def test_genre_mix_and_approximate_count_take_each_movie_once(spark):
     mix = sorted((r["genre_name"], r["movie_count"]) for r in reports.genre_cluster_mix(facts, bridge, genre).collect())
     assert mix == [("Drama", 1), ("Drama", 2), ("War", 1)]
     assert {tuple(r) for r in reports.approx_genre_movie_count(facts, bridge, genre).collect()} == {("Drama", 2), ("War", 1)}
+
+
+def test_genre_rating_trend_weighs_movies_alike(spark):
+    facts = spark.createDataFrame([(1, 1, Decimal("2.000")), (2, 2, Decimal("4.000")), (3, None, Decimal("5.000")), (4, 1, None)],
+                                  "movie_key bigint, date_key bigint, avg_rating decimal(4,3)")
+    dates = spark.createDataFrame([(1, 2001), (2, 2001)], "date_key bigint, year int")
+    bridge = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 1), (4, 2)], "movie_key bigint, genre_key bigint")
+    genre = spark.createDataFrame([(1, "Drama"), (2, "drama")], "genre_key bigint, genre_name string")
+    got = {tuple(r) for r in reports.genre_rating_trend(facts, bridge, genre, dates).collect()}
+    assert got == {("Drama", 2001, 2, 3.0), ("drama", 2001, 1, 2.0)}
