@@ -9,10 +9,13 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import cluster_label
+from marquee.sources.parquet_io import write_parquet
 
 # log2 of the HLL sketch size: about 0.8% relative error for large counts, while small counts
 # stay in the sketch's sparse (coupon list) mode and are practically exact.
@@ -25,16 +28,17 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def latest_facts(facts: DataFrame) -> DataFrame:
+def latest_facts(facts: DataFrame, newest: Sequence[str] = ("loaded_at", "load_batch_id")) -> DataFrame:
     """Each movie's facts from its most recent load batch only (one row per movie after daily reloads).
 
     Reports over a warehouse that keeps several batches count a movie once
     per batch; restricting to the latest batch of each movie restores the
     one-row-per-movie grain. The latest batch per movie is a partial
-    ``max`` aggregate, joined back on the movie and batch.
+    ``max`` aggregate, joined back on the movie and batch. ``newest`` names the
+    columns that order batches.
     """
     latest = (facts.groupBy("movie_key")
-                   .agg(F.max(F.struct("loaded_at", "load_batch_id")).alias("_l"))
+                   .agg(F.max(F.struct(*newest)).alias("_l"))
                    .select("movie_key", F.col("_l.load_batch_id").alias("load_batch_id")))
     return facts.join(latest, ["movie_key", "load_batch_id"], "left_semi")
 
@@ -217,3 +221,24 @@ def register_views(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, di
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def dashboard_facts(facts: DataFrame, dim_movie: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """One row per movie: its fact with its month, as the dashboard counts it."""
+    return (facts.join(dim_movie.select("movie_key", "movie_id"), "movie_key")
+            .join(dim_date.select("date_key", "year_month"), "date_key", "left")
+            .select("movie_id", "load_batch_id", "year_month", "avg_rating", "rating_count", "revenue_usd", "budget_usd", "roi"))
+
+
+def publish_reports(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, dim_genre: DataFrame,
+                    dim_date: DataFrame, dim_cpi: DataFrame, folder: str) -> list[str]:
+    """Write the dashboard's four reports over ``facts`` as tables in ``folder``, replacing earlier ones."""
+    tables = {
+        "genre_revenue": genre_revenue(facts, bridge, dim_genre),
+        "genre_revenue_trend": genre_revenue_trend(facts, bridge, dim_genre, dim_date),
+        "top_rated_clusters": top_rated_clusters(facts, dim_movie),
+        "cpi_vs_boxoffice": cpi_vs_boxoffice(facts, dim_date, dim_cpi),
+    }
+    for name, report in tables.items():
+        write_parquet(report, f"{folder}/{name}")
+    return list(tables)

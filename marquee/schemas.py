@@ -36,6 +36,9 @@ RATINGS = T.StructType([
     T.StructField("rated_at", T.TimestampType()),
 ])
 
+# Ratings that arrive after the history was closed, with the time of arrival.
+RATING_FEED = T.StructType([*RATINGS.fields, T.StructField("arrived_at", T.TimestampType())])
+
 OBSERVATION = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -62,6 +65,7 @@ VALIDATION_LOG = T.StructType([
 RAW = {
     "movies_metadata": MOVIES_METADATA,
     "ratings": RATINGS,
+    "rating_feed": RATING_FEED,
     "cpi_observations": CPI_OBSERVATIONS,
     "validation_log": VALIDATION_LOG,
 }

@@ -34,6 +34,10 @@ def read_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "ratings")
 
 
+def read_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "rating_feed")
+
+
 def read_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "cpi_observations")
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -148,6 +148,77 @@ def dedup_ratings_table(spark: SparkSession, sink: str) -> DataFrame:
     return read_or_empty(spark, sink, RATINGS)
 
 
+RESTATED = T.StructType([T.StructField("rated_day", T.DateType()), T.StructField("as_of", T.DateType()), T.StructField("n_rows", T.LongType()),
+                         T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType())])
+
+
+def restatement_stream(feed: DataFrame, sink: str, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
+    """Rows, ratings and their sum per day rated and day of arrival, however late a rating is.
+
+    The state holds one small row for each pair of days that occurs. Rows
+    without either time are left out.
+    """
+    agg = (feed.where("rated_at is not null and arrived_at is not null")
+           .groupBy(utc_day(F.col("rated_at")).alias("rated_day"), utc_day(F.col("arrived_at")).alias("as_of"))
+           .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n"), F.sum("rating").alias("total")))
+    query = (agg.writeStream.outputMode("update").foreachBatch(_versioned_writer(sink))
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _run(query, timeout_s)
+
+
+def restatement_table(spark: SparkSession, sink: str, ratings: DataFrame) -> DataFrame:
+    """Each rated day's figures as known at the end of each day on which more of its ratings arrived.
+
+    ``ratings`` had all arrived before the stream began.
+    """
+    arrived = latest_rows(spark, sink, ["rated_day", "as_of"], RESTATED)
+    before = (ratings.where("rated_at is not null").groupBy(utc_day(F.col("rated_at")).alias("rated_day"))
+              .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n"), F.sum("rating").alias("total")))
+    so_far = Window.partitionBy("rated_day").orderBy(F.col("as_of").asc_nulls_first())
+    n = F.sum("n").over(so_far)
+    return (arrived.unionByName(before, allowMissingColumns=True)
+            .select("rated_day", "as_of", F.sum("n_rows").over(so_far).alias("n_rows"), n.alias("n_rated"),
+                    (F.sum("total").over(so_far) / F.nullif(n, F.lit(0))).alias("avg_rating"))
+            .where("as_of is not null"))
+
+
+CHART = T.StructType([T.StructField("day", T.DateType()), T.StructField("rank", T.IntegerType()),
+                      T.StructField("movie_id", T.LongType()), T.StructField("n_ratings", T.LongType())])
+
+
+def top_movies_stream(ratings: DataFrame, work: str, checkpoint: str, size: int = 10, timeout_s: int | None = None) -> StreamingQuery:
+    """Keep each day's chart of most rated movies up to date, however late ratings arrive.
+
+    Each micro-batch's ratings are kept under ``work`` by month, and the charts
+    of the months it touches are made anew from all their ratings. Repeats, equal
+    in all four columns, count once. A replayed micro-batch replaces what it
+    wrote. Ties go to the smaller movie id.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, utc_day(F.col("rated_at"))
+        rows = (batch.where("movie_id is not null and rating is not null and rated_at is not null").select(*DEDUP_KEYS).distinct()
+                .withColumn("month", F.date_format(day, "yyyy-MM")).hint("rebalance", "month"))
+        rows.write.mode("overwrite").partitionBy("month").parquet(f"{work}/ratings/batch={batch_id}")
+        schema = T.StructType([*RATINGS.fields, T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())])
+        kept = read_or_empty(spark, f"{work}/ratings", schema)
+        touched = [r["month"] for r in kept.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+        place = Window.partitionBy("day").orderBy(F.desc("n_ratings"), "movie_id")
+        charts = (kept.where(F.col("month").isin(touched)).select(*DEDUP_KEYS).distinct()
+                  .groupBy(day.alias("day"), "movie_id").agg(F.count("*").alias("n_ratings"))
+                  .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= size))
+        charts.select(*CHART.fieldNames()).write.mode("overwrite").parquet(f"{work}/charts/batch={batch_id}")
+
+    query = (ratings.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+                    .trigger(availableNow=True).start())
+    return _run(query, timeout_s)
+
+
+def top_movies_table(spark: SparkSession, work: str) -> DataFrame:
+    """Each day's latest chart."""
+    charts = read_or_empty(spark, f"{work}/charts", T.StructType([*CHART.fields, T.StructField("batch", T.LongType())]))
+    return charts.join(charts.groupBy("day").agg(F.max("batch").alias("batch")), ["day", "batch"]).select(*CHART.fieldNames())
+
+
 # ------------------------------------------------------- catalogue landing
 
 

@@ -8,7 +8,7 @@ from marquee.operators.relational import rating_summary
 from marquee.plans import transform
 from marquee.plans.warehouse import LoadRejected, Warehouse, load_batch
 from marquee.plans.workspace import new_run_dir
-from marquee.schemas import MOVIES_METADATA, RATINGS
+from marquee.schemas import MOVIES_METADATA, RATING_FEED, RATINGS
 from marquee.sources import tables
 from marquee.streaming import feeds
 
@@ -34,6 +34,21 @@ def ratings_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.dedup_ratings_table(spark, f"{run}/sink")
 
 
+def rating_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How ratings that arrived late changed each day's figures."""
+    run = new_run_dir(spark, "stream-restatements")
+    feeds.restatement_stream(feeds.table_stream(spark, source_dir, "rating_feed", RATING_FEED), f"{run}/sink", f"{run}/checkpoint")
+    return feeds.restatement_table(spark, f"{run}/sink", tables.read_ratings(spark, source_dir))
+
+
+def daily_top_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most rated movies of each day, over the history and the feed after it."""
+    run = new_run_dir(spark, "stream-charts")
+    feed = feeds.table_stream(spark, source_dir, "rating_feed", RATING_FEED).drop("arrived_at")
+    feeds.top_movies_stream(_ratings(spark, source_dir).unionByName(feed), run, f"{run}/checkpoint")
+    return feeds.top_movies_table(spark, run)
+
+
 def apply_catalog_stream(spark: SparkSession, catalog: DataFrame, ratings: DataFrame, observations: DataFrame,
                          warehouse: Warehouse, work_dir: str, checkpoint: str,
                          timeout_s: int | None = None) -> Warehouse:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("movies_metadata", "ratings", "cpi_observations", "validation_log")
+RAW_TABLES = ("movies_metadata", "ratings", "rating_feed", "cpi_observations", "validation_log")
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
