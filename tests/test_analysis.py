@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators import estimates, history
 from marquee.operators.cleaning import clean_catalog
-from marquee.plans import analysis
+from marquee.plans import analysis, transform
 from marquee.plans import analysis_statements as sql
+from marquee.plans.warehouse import Warehouse, load_batch
 from marquee.schemas import RATING_FEED, RATINGS
 from marquee.sources import tables
 from marquee.streaming import feeds
@@ -131,3 +132,17 @@ def test_dashboard_counts_each_movie_once(spark, data_dir, scratch):
     facts = analysis.dashboard_refresh(spark, f"{data_dir}/sf0.001")
     rows = facts.collect()
     assert rows and len({r["movie_id"] for r in rows}) == len(rows)
+
+
+def test_loading_a_run_under_a_second_batch_id_changes_no_report(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    movies = tables.read_movies(spark, source, analysis.FIRST_RUN)
+    staged, _ = transform.run_transform(movies, tables.read_ratings(spark, source), tables.read_observations(spark, source), f"{scratch}/staging")
+    warehouse, seen = Warehouse(spark, f"{scratch}/warehouse"), []
+    for batch in ("a", "b"):
+        state = load_batch(warehouse, staged, batch, transform.load_time_of(movies))
+        facts = analysis.publish_dashboard(state, f"{scratch}/reports")
+        assert {r["load_batch_id"] for r in facts.collect()} == {batch}
+        seen.append([as_multiset(spark.read.parquet(f"{scratch}/reports/{name}").collect())
+                     for name in ("genre_revenue", "genre_revenue_trend", "cpi_vs_boxoffice", "top_rated_clusters")])
+    assert seen[0] == seen[1] and all(seen[0])
