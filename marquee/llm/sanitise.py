@@ -3,11 +3,11 @@
 Addresses and numbers are found by their form. Words can reveal them too: if
 nearly every text with a certain word also holds a certain person's number, the
 word says whose text it is. For all words that stand near protected data, the
-corpus tells how many texts hold the word and how many different passages hold
-both. A word that names one value with at least ``CERTAINTY``, carries at least
-``BITS_GAINED`` bits about it and does so in ``SUPPORT`` passages is generalised
-wherever it occurs. Passages with the same words count once, so copies of one
-text don't make its words suspicious.
+corpus tells how many texts hold the word and how many hold both. A word that
+names one value with at least ``CERTAINTY``, carries at least ``BITS_GAINED``
+bits about it and does so in ``SUPPORT`` different passages is generalised
+wherever it occurs. Only for ``SUPPORT`` do passages with the same words count
+once, so copies of one text don't make its words suspicious, nor clear them.
 """
 
 from __future__ import annotations
@@ -97,11 +97,12 @@ def _words(texts: DataFrame) -> DataFrame:
 
 def revealing_words(texts: DataFrame, scanned: DataFrame) -> DataFrame:
     """The words that reveal a protected value, one row each."""
-    near = scanned.select(F.explode("near").alias("n")).select("n.value", "n.passage", "n.words")
+    near = scanned.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.value", "n.passage", F.explode("n.words").alias("word"))
     around = (scanned.select("doc_id", F.explode(F.array_distinct(F.flatten("near.words"))).alias("word"))
               .groupBy("word").agg(F.count("*").alias("around")))
-    together = pinned(near.distinct().select("value", F.explode("words").alias("word"))
-                      .groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT)
+    together = pinned(near.groupBy("value", "word")
+                      .agg(F.count_distinct("doc_id").alias("both"), F.count_distinct("passage").alias("passages"))
+                      .where(F.col("passages") >= SUPPORT).drop("passages")
                       # A word near many values names none of them: it needn't be counted in all texts.
                       .join(around, "word").where(F.col("both") >= CERTAINTY * F.col("around")).drop("around"))
     suspects = pinned(together.select("word").distinct())

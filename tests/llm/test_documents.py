@@ -85,3 +85,11 @@ def test_words_that_reveal_a_person_are_generalised(spark):
     assert rows[408] == "only [TERM] here" and rows[409] is None and rows[20] == texts[20]
     assert "[EMAIL]" in rows[0] and "jo@" not in rows[0] and "wrote to" in rows[0]
     assert sanitise.sanitised(table(spark, [])).count() == 0
+
+
+def test_copies_do_not_clear_a_revealing_word(spark):
+    """The name and the number are made up for the test."""
+    letters = [f"{words(k, 20)} call zorblax at +12 345 67890 {words(100 + k, 20)}" for k in range(4)]
+    texts = letters + letters[:1] * 9 + [words(200 + k, 20) for k in range(400)] + ["only Zorblax here"]
+    rows = {r.doc_id: r.text for r in sanitise.sanitised(table(spark, texts)).collect()}
+    assert rows[len(texts) - 1] == "only [TERM] here" and "zorblax" not in rows[0]
