@@ -2,18 +2,22 @@
 
 Addresses and numbers are found by their form. Words can reveal them too: if
 nearly every text with a certain word also holds a certain person's number, the
-word says whose text it is. For all words that stand near protected data, the
-corpus tells how many texts hold the word and how many hold both. A word that
-names one value with at least ``CERTAINTY``, carries at least ``BITS_GAINED``
-bits about it and does so in ``SUPPORT`` different passages is generalised
-wherever it occurs. Only for ``SUPPORT`` do passages with the same words count
-once, so copies of one text don't make its words suspicious, nor clear them.
+word says whose text it is, wherever in the text the two stand. For all words of
+texts with protected data, the corpus tells how many texts hold the word and how
+many hold both. A word that names one value with at least ``CERTAINTY``, carries
+at least ``BITS_GAINED`` bits about it and does so in ``SUPPORT`` different
+passages around the value, or in as many different texts, is generalised
+wherever it occurs. Only for ``SUPPORT`` do copies count once, so copies of one
+text don't make its words suspicious, nor clear them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +31,7 @@ SUPPORT = 3
 CERTAINTY = 0.5
 BITS_GAINED = 4.0
 NEAR_CHARS = 80
+BATCH_WORDS = 200_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -76,17 +81,55 @@ def protected(text: str) -> list[tuple[int, int, int]]:
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for df in batches:
         spans = [protected(t) for t in df["text"]]
-        near = []
-        for text, found in zip(df["text"], spans):
-            rows = []
-            for _, start, end in found:
-                words = (_WORD.findall(text[max(0, start - NEAR_CHARS):start].lower())[1:]
-                         + _WORD.findall(text[end:end + NEAR_CHARS].lower())[:-1])
-                words = sorted({w for w in words if not w[0].isdigit()})
-                rows.append({"value": text[start:end], "passage": " ".join(words), "words": words})
-            near.append(rows)
-        yield pd.DataFrame({"doc_id": df["doc_id"], "near": near, "spans": [
-            [{"kind": k, "start": a, "end": b} for k, a, b in found] for found in spans]})
+        yield pd.DataFrame({"doc_id": df["doc_id"], "found": [[t[a:b] for _, a, b in s] for t, s in zip(df["text"], spans)],
+                            "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]})
+
+
+def _text_mark(words: list[str]) -> int:
+    """A number that differs between texts, but seldom between a text and its slightly edited copy.
+
+    It is made of the two smallest hashes of three words in a row.
+    """
+    hashes = {crc32(" ".join(words[k:k + 3]).encode()) for k in range(max(1, len(words) - 2))}
+    return crc32(repr(sorted(hashes)[:2]).encode())
+
+
+def company(text: str, wanted: set[str]) -> Iterator[tuple[str | None, bool, int, list[str]]]:
+    """(value, near, mark, words): the words in company of each wanted value.
+
+    ``near`` rows have the words around one place of the value, and a mark of
+    these words; the others have all words of the text outside the value, and
+    the text's mark. A row without a value has all words of the text.
+    """
+    found = [(m.start(), m[0].lower()) for m in _WORD.finditer(text) if not m[0][0].isdigit()]
+    starts, words = [at for at, _ in found], [word for _, word in found]
+    counts, mark, places = Counter(words), _text_mark(words), defaultdict(list)
+    for _, start, end in protected(text):
+        if text[start:end] in wanted:
+            places[text[start:end]].append((start, end))
+    yield None, False, mark, list(counts)
+    for value, spans in places.items():
+        own = Counter()
+        for start, end in spans:
+            i, j = bisect_left(starts, start), bisect_left(starts, end)
+            own.update(words[i:j])
+            near = sorted({*words[bisect_left(starts, start - NEAR_CHARS):i], *words[j:bisect_right(starts, end + NEAR_CHARS)]})
+            yield value, True, crc32(" ".join(near).encode()), near
+        yield value, False, mark, [word for word, n in counts.items() if n > own[word]]
+
+
+def _companies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names, rows, held = ["value", "near", "mark", "words"], [], 0
+    for df in batches:
+        for text, wanted in zip(df["text"], df["wanted"]):
+            for row in company(text, set(wanted)):
+                rows.append(row)
+                held += len(row[-1])
+                if held > BATCH_WORDS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=names)
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -97,23 +140,34 @@ def _words(texts: DataFrame) -> DataFrame:
 
 def revealing_words(texts: DataFrame, scanned: DataFrame) -> DataFrame:
     """The words that reveal a protected value, one row each."""
-    near = scanned.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.value", "n.passage", F.explode("n.words").alias("word"))
-    around = (scanned.select("doc_id", F.explode(F.array_distinct(F.flatten("near.words"))).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("around")))
-    together = pinned(near.groupBy("value", "word")
-                      .agg(F.count_distinct("doc_id").alias("both"), F.count_distinct("passage").alias("passages"))
-                      .where(F.col("passages") >= SUPPORT).drop("passages")
-                      # A word near many values names none of them: it needn't be counted in all texts.
-                      .join(around, "word").where(F.col("both") >= CERTAINTY * F.col("around")).drop("around"))
+    n_texts = scanned.count()
+    # A value in fewer places can't reach SUPPORT, and one in more texts can't reach BITS_GAINED.
+    values = pinned(scanned.select("doc_id", F.explode("found").alias("value"))
+                    .groupBy("doc_id", "value").agg(F.count("*").alias("places"))
+                    .groupBy("value").agg(F.count("*").alias("with_value"), F.sum("places").alias("places"))
+                    .where((F.col("places") >= SUPPORT) & (F.col("with_value") * 2 ** BITS_GAINED <= n_texts)).drop("places"))
+    wanted = pinned(scanned.select("doc_id", F.explode(F.array_distinct("found")).alias("value")).join(small(values), "value")
+                    .groupBy("doc_id").agg(F.collect_list("value").alias("wanted")))
+    if wanted.isEmpty():
+        return values.select(F.col("value").alias("word"))
+    pairs = pinned(texts.join(small(wanted), "doc_id").dropDuplicates(["doc_id"]).select("text", "wanted")
+                   .mapInPandas(_companies, "value string, near boolean, mark long, words array<string>")
+                   .select("value", "near", "mark", F.explode("words").alias("word"))
+                   .groupBy("word", "value", "near", "mark").agg(F.count("*").alias("n"))
+                   .groupBy("word", "value").agg(F.sum(F.when(~F.col("near"), F.col("n"))).alias("both"),
+                                                 F.count_if("near").alias("passages"), F.count_if(~F.col("near")).alias("texts"))
+                   .where(F.col("value").isNull() | (F.greatest("passages", "texts") >= SUPPORT)))
+    around = pairs.where("value is null").select("word", F.col("both").alias("around"))
+    # A word in many texts with other values names none of them: it needn't be counted in all texts.
+    together = pinned(pairs.where("value is not null").join(around, "word").where(F.col("both") >= CERTAINTY * F.col("around"))
+                      .select("word", "value", "both"))
     suspects = pinned(together.select("word").distinct())
     if suspects.isEmpty():
         return suspects
-    held = _words(texts).join(small(suspects), "word").groupBy("word").agg(F.count("*").alias("with_word"))
-    values = (scanned.select("doc_id", F.explode("near.value").alias("value")).distinct()
-              .join(small(pinned(together.select("value").distinct())), "value").groupBy("value").agg(F.count("*").alias("with_value")))
+    held = _words(texts).join(small(suspects), "word").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
     certainty = F.col("both") / F.col("with_word")
     return pinned(together.join(held, "word").join(values, "value").where(certainty >= CERTAINTY)
-                  .where(F.log2(certainty * texts.count() / F.col("with_value")) >= BITS_GAINED).select("word").distinct())
+                  .where(F.log2(certainty * n_texts / F.col("with_value")) >= BITS_GAINED).select("word").distinct())
 
 
 def _places(texts: pd.Series, words: pd.Series) -> pd.Series:
@@ -135,8 +189,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     texts = bodies(docs)
     kind = texts.schema["doc_id"].dataType.simpleString()
     scanned = pinned(texts.mapInPandas(
-        _scan, f"doc_id {kind}, near array<struct<value string, passage string, words array<string>>>, spans array<{SPAN}>")
-        .dropDuplicates(["doc_id"]))
+        _scan, f"doc_id {kind}, found array<string>, spans array<{SPAN}>").dropDuplicates(["doc_id"]))
     revealing = revealing_words(texts, scanned)
     if revealing.isEmpty():
         return scanned.select("doc_id", "spans")

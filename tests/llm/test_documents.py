@@ -93,3 +93,20 @@ def test_copies_do_not_clear_a_revealing_word(spark):
     texts = letters + letters[:1] * 9 + [words(200 + k, 20) for k in range(400)] + ["only Zorblax here"]
     rows = {r.doc_id: r.text for r in sanitise.sanitised(table(spark, texts)).collect()}
     assert rows[len(texts) - 1] == "only [TERM] here" and "zorblax" not in rows[0]
+
+
+def test_words_reveal_a_person_from_anywhere_in_the_text(spark):
+    """The names, the number and the address are made up for the test."""
+    texts = [f"dear zorblax {words(k, 60)} yours +12 345 67890" for k in range(4)]
+    texts += ["Quilvor jo@x.org", f"quilvor jo@x.org {words(98, 9)}", f"quilvor jo@x.org {words(99, 9)}"]
+    texts += [f"dear reader {words(200 + k, 20)} yours" for k in range(400)] + ["only Zorblax and Quilvor here"]
+    rows = {r.doc_id: r.text for r in sanitise.sanitised(table(spark, texts)).collect()}
+    assert rows[len(texts) - 1] == "only [TERM] and [TERM] here"
+    assert rows[0].startswith("dear [TERM] ") and rows[0].endswith(" yours [PHONE]") and rows[4] == "[TERM] [EMAIL]"
+
+
+def test_words_of_one_copied_text_stay(spark):
+    """The number is made up for the test."""
+    letter = f"{words(1, 60)} +12 345 67890 {words(2, 60)}"
+    rows = sanitise.sanitised(table(spark, [letter] * 9 + [words(200 + k, 20) for k in range(400)])).collect()
+    assert {r.text for r in rows if r.doc_id < 9} == {letter.replace("+12 345 67890", "[PHONE]")}
