@@ -1,11 +1,11 @@
 """Document fingerprints that add up: homomorphic hashes of a text's paragraphs.
 
 Every paragraph is hashed to a wide vector, and a document's fingerprint is the
-sum of its paragraphs' vectors, each entry modulo a power of two. Order doesn't
+sum of its paragraphs' vectors. Order doesn't
 matter, and a paragraph is put in or taken out by adding or subtracting its
 vector. A fingerprint has two parts:
 
-* sums of whole hashes, which tell equal documents from all others;
+* sums of whole hashes, modulo a power of two, which tell equal documents from all others;
 * ``LANES`` counters of hash bits over the paragraphs' pieces of up to ``PIECE``
   characters. Read as sums of +1 and -1 they keep inner products, so two
   fingerprints show how much of their documents is the same.
@@ -24,14 +24,25 @@ LANES = 256
 PIECE = 32
 SUMS = 4
 
-# A long holds four counters of 14 bits, with one spare bit each, so that no addition reaches the next one or the sign.
-_ONE, _FULL = (sum(x << 15 * k for k in range(4)) for x in (1, (1 << 14) - 1))
+# While pieces are counted, a long holds four counters of 15 bits, enough for ``_PART`` pieces. The sums of the
+# parts have 32 bits, two to a long: more than the pieces of the longest possible text.
+_ONE, _PART = sum(1 << 15 * k for k in range(4)), (1 << 15) - 1
 _SHIFTS = 15
-_WORDS = -(-LANES // 4)
+_PACKED, _WORDS = -(-LANES // 4), LANES // 2
 
 
-def _added(hashes: Column, term, mask: int) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (total + term(h)).bitwiseAND(F.lit(mask)))
+def _count(hashes: Column, by: int) -> Column:
+    """How many hashes have each of four bits set, packed in one long."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, by).bitwiseAND(F.lit(_ONE)))
+
+
+def _wide(packed: Column) -> Column:
+    """Longs of four counters each as twice as many longs of two."""
+    def two(x, by):
+        low, high = (F.shiftrightunsigned(x, by + k).bitwiseAND(F.lit(_PART)) for k in (0, 15))
+        return low + F.shiftleft(high, 32)
+
+    return F.flatten(F.transform(packed, lambda x: F.array(two(x, 0), two(x, 30))))
 
 
 def vector(text: Column) -> Column:
@@ -41,16 +52,26 @@ def vector(text: Column) -> Column:
 
     def whole(seed):
         hashes = F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p))
-        return _added(hashes, lambda h: F.shiftrightunsigned(h, 3), (1 << 61) - 1)
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (
+            total + F.shiftrightunsigned(h, 3)).bitwiseAND(F.lit((1 << 61) - 1)))
 
-    def packed(seed):
+    def counted(seed):
         hashes = F.transform(pieces, lambda p: F.xxhash64(F.lit(seed), p))
-        shifts = range(min(_SHIFTS, _WORDS - seed * _SHIFTS))
-        return let(hashes, lambda found: F.array(*[_added(
-            found, lambda h, by=by: F.shiftrightunsigned(h, by).bitwiseAND(F.lit(_ONE)), _FULL) for by in shifts]))
+        shifts = range(min(_SHIFTS, _PACKED - seed * _SHIFTS))
+
+        def part(found):
+            return _wide(F.array(*[_count(found, by) for by in shifts]))
+
+        def parts(found):
+            firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(_PART))
+            return F.aggregate(F.transform(firsts, lambda at: let(F.slice(found, at, _PART), part)),
+                               F.array_repeat(F.lit(0).cast("long"), 2 * len(shifts)),
+                               lambda total, more: F.zip_with(total, more, lambda x, y: x + y))
+
+        return let(hashes, parts)
 
     return F.concat(F.array(*[whole(k) for k in range(SUMS)], F.size(pieces).cast("long")),
-                    *[packed(k) for k in range(-(-_WORDS // _SHIFTS))])
+                    *[counted(k) for k in range(-(-_PACKED // _SHIFTS))])
 
 
 def text_of(fingerprint: Column) -> Column:
@@ -59,12 +80,11 @@ def text_of(fingerprint: Column) -> Column:
 
 
 def _signs(fingerprint: Column) -> Column:
-    """Counters as sums of +1 and -1: twice the count less the number of pieces, in -2**14 to 2**14 - 1."""
+    """Counters as sums of +1 and -1: twice the count less the number of pieces."""
     pieces = F.element_at(fingerprint, SUMS + 1)
     words = F.slice(fingerprint, SUMS + 2, _WORDS)
-    lanes = F.flatten(F.transform(words, lambda w: F.array(*[
-        F.shiftrightunsigned(w, 15 * k).bitwiseAND(F.lit((1 << 14) - 1)) for k in range(4)])))
-    return F.transform(lanes, lambda c: F.pmod(2 * c - pieces + (1 << 14), F.lit(1 << 15)) - (1 << 14))
+    lanes = F.flatten(F.transform(words, lambda w: F.array(w.bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(w, 32))))
+    return F.transform(lanes, lambda c: 2 * c - pieces)
 
 
 def likeness(a: Column, b: Column) -> Column:

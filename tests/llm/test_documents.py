@@ -25,6 +25,14 @@ def test_sums_add_up_by_paragraph(spark):
     assert [a + b for a, b in zip(rows[0][n:], rows[1][n:])] == rows[2][n:]
 
 
+def test_likeness_of_very_long_repetitive_texts(spark):
+    line, n = words(1, 5) + "\n", 45_000
+    texts = [line * n, line * (n * 2 // 3) + "\n".join(words(k, 5) for k in range(2, n // 3))]
+    a, b = (r.mark for r in multiset_hash.fingerprints(table(spark, texts)).orderBy("doc_id").collect())
+    pair = spark.createDataFrame([(a, b)], "a array<long>, b array<long>")
+    assert len(texts[0]) > 1_000_000 and 0.9 < pair.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] < 0.95
+
+
 def test_next_document_by_falling_id(spark):
     docs = table(spark, TEXTS).select("doc_id", F.col("doc_id").alias("own"))
     rows = {r.doc_id: r.next_own for r in multiset_hash.with_next(docs, "own").collect()}
