@@ -1,16 +1,17 @@
-"""Repeated passages of several lines, found by content-defined chunks.
-
-The lines of a text are cut into chunks where a hash over the last ``WINDOW``
-line hashes says so. The cuts depend on the lines around them only, so a passage
-is cut alike in every text, whatever stands before it. A line of over
-``LONG_WORDS`` words is a passage by itself and a chunk of its own. Of equal
-chunks anywhere in the corpus the first stays (smallest id, then position); the
-others go, once their bytes have been compared with it. Single short lines, such
-as headings and licence notes, stay.
-
-Everything is a DataFrame operation. Chunks are counted by hash first, so only
-repeated ones are compared, and the kept chunk is repeated for every ``SHARE``
-copies, so that one passage in a third of all texts doesn't end in one task.
+"""Repeated passages of several lines, found by the shortest passages that count.
+
+A passage is a run of whole lines with over ``LONG_WORDS`` words. From every line
+the shortest passage that begins there and the shortest one that ends there are
+hashed. Together they cover each longer passage from its first line to its last,
+so a repeated run is found whole, wherever it stands. Of equal passages anywhere
+in the corpus the first stays (smallest id, then position); the others go, once
+their SHA-256 has been compared with its own. Shorter runs, such as headings and
+licence notes, stay.
+
+Everything is a DataFrame operation. Passages are counted by a short hash first,
+so only repeated ones are compared, and the kept one is repeated for every
+``SHARE`` copies, so that one passage in a third of all texts doesn't end in one
+task.
 """
 
 from __future__ import annotations
@@ -20,75 +21,88 @@ from pyspark.sql import functions as F
 
 from marquee.llm.corpus import bodies, let, pinned
 
-WINDOW = 2
-MEAN_LINES = 3
 LONG_WORDS = 50
+FEW_LINES = 8
 SHARE = 512
 
 
-def chunks(text: Column) -> Column:
-    """The text's chunks in order, as structs of ``body`` and ``passage`` (whether it may go).
+def passages(text: Column) -> Column:
+    """The shortest passages from and up to each line, as structs of ``start``, ``n`` (lines) and ``hash``.
 
-    Joined with line breaks they give the text again.
+    Every line counts as one word at least, so none has over ``LONG_WORDS`` + 1 lines.
     """
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"),
-        (F.length(line) - F.length(F.replace(line, F.lit(" "))) >= LONG_WORDS).alias("long")))
-    return let(lines, _cut)
-
-
-def _cut(lines: Column) -> Column:
-    last = F.size(lines) - 1
-
-    def ends(i):
-        recent = [F.get(lines, i - k)["hash"] for k in range(WINDOW)]
-        return ((i == last) | F.get(lines, i)["long"] | F.get(lines, i + 1)["long"]
-                | (F.pmod(F.xxhash64(*recent), F.lit(MEAN_LINES)) == 0))
-
-    stops = F.filter(F.sequence(F.lit(0), last), ends)
-    return F.transform(F.arrays_zip(F.concat(F.array(F.lit(-1)), F.slice(stops, 1, F.size(stops) - 1)).alias("after"),
-                                    stops.alias("stop")),
-                       lambda c: _chunk(F.slice(lines, c["after"] + 2, c["stop"] - c["after"])))
-
-
-def _chunk(part: Column) -> Column:
-    return F.struct(F.array_join(F.transform(part, lambda x: x["line"]), "\n").alias("body"),
-                    ((F.size(part) > 1) | part[0]["long"]).alias("passage"))
-
-
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """(doc_id, chunk) of every passage that stands elsewhere before, by number of the chunk in its text."""
-    marks = pinned(texts.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("chunk", "c")).where("c.passage")
-                   .select("doc_id", "chunk", F.xxhash64("c.body").alias("hash"), F.length("c.body").alias("size")))
-    first = (marks.groupBy("hash", "size").agg(F.min(F.struct("doc_id", "chunk")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
-    found = (marks.join(first, ["hash", "size"])
-             .select("doc_id", "chunk", "first", F.ceil(F.col("n") / SHARE).cast("int").alias("shares")).distinct())
-    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "first", "shares")).alias("wanted"))
-    bodies_of = (texts.join(wanted, "doc_id").select("doc_id", chunks(F.col("text")).alias("all"), "wanted")
-                 .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-                     w["chunk"].alias("chunk"), w["first"].alias("first"), w["shares"].alias("shares"),
-                     F.get(F.col("all"), w["chunk"])["body"].alias("body")))).alias("w"))
-                 .select("doc_id", "w.*").withColumn("own", F.expr("first.doc_id = doc_id and first.chunk = chunk")))
-    bodies_of = pinned(bodies_of)
-    kept = (bodies_of.where("own").select("first", F.col("body").alias("kept"),
-                                          F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-            .dropDuplicates(["first", "share"]))
-    copies = bodies_of.where("not own").withColumn("share", F.pmod(F.xxhash64("doc_id", "chunk"), "shares").cast("int"))
-    return copies.join(kept, ["first", "share"]).where("body = kept").select("doc_id", "chunk").distinct()
+        F.xxhash64(line).alias("hash"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
+    return let(lines, _shortest)
+
+
+def _shortest(lines: Column) -> Column:
+    def ahead(i):
+        def part(n):
+            return _reached(F.slice(lines, i + 1, n), 1)
+
+        return let(part(FEW_LINES), lambda few: F.when(few["words"] > LONG_WORDS, few).otherwise(part(LONG_WORDS + 1)))
+
+    def back(i):
+        def part(n):
+            first = F.greatest(i - n + 1, F.lit(0))
+            return _reached(F.reverse(F.slice(lines, first + 1, i - first + 1)), 2)
+
+        return let(part(FEW_LINES), lambda few: F.when(few["words"] > LONG_WORDS, few).otherwise(part(LONG_WORDS + 1)))
+
+    def passage(found, start):
+        return F.when(found["words"] > LONG_WORDS, F.struct(start.alias("start"), found["n"].alias("n"), found["hash"].alias("hash")))
+
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    begun = F.transform(numbers, lambda i: let(ahead(i), lambda found: passage(found, i)))
+    # A single line that is long enough has been taken already.
+    ended = F.transform(numbers, lambda i: F.when(F.get(lines, i)["words"] <= LONG_WORDS, let(
+        back(i), lambda found: passage(found, i - found["n"] + 1))))
+    return F.array_compact(F.concat(begun, ended))
+
+
+def _reached(lines: Column, seed: int) -> Column:
+    """Words, number and hash of the first lines that together have over ``LONG_WORDS`` words, or of all."""
+    none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"), F.lit(seed).cast("long").alias("hash"))
+    return F.aggregate(lines, none, lambda so_far, line: F.when(so_far["words"] > LONG_WORDS, so_far).otherwise(F.struct(
+        (so_far["words"] + line["words"]).alias("words"), (so_far["n"] + 1).alias("n"),
+        F.xxhash64(so_far["hash"], line["hash"]).alias("hash"))))
+
+
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """(doc_id, start, n) of every shortest passage that stands elsewhere before, by its first line and number of lines."""
+    marks = pinned(texts.select("doc_id", F.explode(passages(F.col("text"))).alias("p")).select("doc_id", "p.*"))
+    first = (marks.groupBy("hash", "n").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+             .where("copies > 1"))
+    # Passages that overlap the first one in its own text are no copies of it.
+    found = (marks.join(first, ["hash", "n"])
+             .where("first.doc_id <> doc_id or first.start = start or start >= first.start + n")
+             .select("doc_id", "start", "n", "hash", "first", F.ceil(F.col("copies") / SHARE).cast("int").alias("shares")).distinct())
+    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "hash", "first", "shares")).alias("wanted"))
+    digests = pinned(texts.join(wanted, "doc_id").select("doc_id", let(F.split("text", "\n"), lambda lines: F.transform(
+        "wanted", lambda w: F.struct(w.alias("w"), F.unhex(F.sha2(F.array_join(
+            F.slice(lines, w["start"] + 1, w["n"]), "\n"), 256)).alias("digest")))).alias("all"))
+        .select("doc_id", F.explode("all").alias("x")).select("doc_id", "x.w.*", "x.digest")
+        .withColumn("own", F.expr("first.doc_id = doc_id and first.start = start")))
+    kept = (digests.where("own").select("hash", "n", "first", F.col("digest").alias("kept"),
+                                        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+            .dropDuplicates(["hash", "n", "first", "share"]))
+    copies = digests.where("not own").withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), "shares").cast("int"))
+    return copies.join(kept, ["hash", "n", "first", "share"]).where("digest = kept").select("doc_id", "start", "n")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text without repeated passages, and removed, the number of chunks taken out.
+    """One row per document: doc_id, text without repeated passages, and removed, the number of lines taken out.
 
     Null counts as empty. A text that consists of repeated passages alone becomes
     empty. Repeated rows count as one document and keep the same passages.
     """
     texts = bodies(docs)
-    gone = repeated_chunks(texts).groupBy("doc_id").agg(F.collect_list("chunk").alias("gone"))
-    both = texts.join(gone, "doc_id", "left")
-    parts = both.select("doc_id", "text", "gone", F.when(F.col("gone").isNotNull(), chunks(F.col("text"))).alias("all"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.col("gone"))
-    return parts.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(F.col("all"), i)["body"]), "\n")).alias("text"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
+    gone = (repeated_passages(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("p"))
+            .select("doc_id", F.array_distinct(F.flatten(F.transform("p", lambda p: F.sequence(
+                p["start"], p["start"] + p["n"] - 1)))).alias("gone")))
+    left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(F.array_except(
+        F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)), "\n"))
+    return texts.join(gone, "doc_id", "left").select(
+        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed"))

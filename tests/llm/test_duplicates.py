@@ -114,7 +114,22 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert line_dedup.remove_repeated_passages(table(spark, [])).count() == 0
 
 
-def test_chunks_join_to_the_text(spark):
+def test_texts_without_repeats_stay_as_they_are(spark):
     texts = ["", "\n", "a\n\nb", "\n".join(words(k, 4) for k in range(50)), words(1, 70) + "\n" + words(2, 3)]
-    rows = table(spark, texts).select("text", F.array_join(F.transform(line_dedup.chunks(F.col("text")), lambda c: c["body"]), "\n").alias("again"))
-    assert all(r.text == r.again for r in rows.collect())
+    rows = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    assert rows == {k: (t, 0) for k, t in enumerate(texts)}
+
+
+def test_short_repeated_passages_go_whole(spark):
+    texts, left = [], []
+    for k in range(0, 600, 30):  # two lines in mid-text, and five
+        for n, size in ((2, 26), (5, 11)):
+            passage = [words(1000 * n + k + j, size) for j in range(n)]
+            for at in (0, 10):
+                head, tail = words(k + n + at, 9), words(k + n + at + 5, 9)
+                texts.append("\n".join([head, *passage, tail]))
+                left.append(f"{head}\n{tail}" if at else texts[-1])
+    same = "\n".join(["again and again"] * 100)
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, [*texts, same])).collect()}
+    assert [rows[k] for k in range(len(texts))] == left
+    assert rows[len(texts)] == "\n".join(["again and again"] * 17)
