@@ -6,8 +6,10 @@ character map, the mark that stands for a space, unigram scores or merges in
 score order, and bytes for characters without a piece.
 
 Where no piece goes on past the end of a word, a text's ids are those of its
-words, and likewise for a comma or full stop that no piece joins to a letter. New words are encoded in batches on all threads; each is also encoded by
-the ``sentencepiece`` library and must give the same ids.
+words, and likewise for a comma or full stop that no piece joins to a letter.
+New words are encoded in batches on all threads; each, less such a closing mark,
+is also encoded by the ``sentencepiece`` library to compare the ids. The joined
+ids of a text are not compared again.
 """
 
 from __future__ import annotations
@@ -167,8 +169,9 @@ class PieceCodec:
 def encode_documents(docs: DataFrame, codec: PieceCodec, batch: int = 256) -> DataFrame:
     """One row per document: doc_id, ids, n_ids, same_ids and round_trip.
 
-    ``ids`` are little-endian unsigned 32-bit integers. ``same_ids`` tells whether
-    they agree with the ``sentencepiece`` library's, ``round_trip`` whether they
+    ``ids`` are little-endian unsigned 32-bit integers. ``same_ids`` is a check of
+    words: whether the ids of each, without a closing comma or full stop, agree
+    with the ``sentencepiece`` library's. ``round_trip`` tells whether the ids
     decode to the text again. Null counts as empty, which has no ids. Repeated
     rows stay repeated; an empty table gives an empty one.
     """
