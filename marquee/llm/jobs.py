@@ -29,6 +29,14 @@ def _remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def _counts_of_kinds(names: tuple[str, ...]) -> list[Column]:
+    """How many of a row's spans are of each kind."""
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return [count(k).alias(f"n_{name}") for k, name in enumerate(names)]
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -106,7 +114,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
     found = sanitise.personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(sanitise.BASE_KINDS)]
+    counts = _counts_of_kinds(sanitise.BASE_KINDS)
     base = F.filter("spans", lambda s: s["kind"] < len(sanitise.BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
