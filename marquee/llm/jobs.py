@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (exact_dedup, language_id, line_dedup, multiset_hash, packing, quality, sanitise, sentence_pieces,
-                         simhash, url_filter)
+from marquee.llm import (exact_dedup, language_id, line_dedup, merkle, multiset_hash, packing, quality, sanitise, secret_scan,
+                         sentence_pieces, simhash, token_pairs, url_filter)
 from marquee.llm.token_ids import Encoder
 
 # Host, start of the path, and decision; org/ stands for all hosts under org.
@@ -117,3 +117,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = _counts_of_kinds(sanitise.BASE_KINDS)
     base = F.filter("spans", lambda s: s["kind"] < len(sanitise.BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of passwords, keys and tokens in every document."""
+    names = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = _counts_of_kinds(secret_scan.BASE_KINDS)
+    base = F.filter("spans", lambda s: s["kind"] < len(secret_scan.BASE_KINDS))
+    return secret_scan.secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which of them it shows to be changed.
+
+    For the check, every third document's capitals are turned into small letters.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    small_letters = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.coalesce(_remainder(3) == 0, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", merkle.leaf(*map(F.col, columns)).alias("leaf"), F.when(
+        changed, merkle.leaf(*[small_letters if c == "text" else F.col(c) for c in columns])).alias("given"))
+    proofs = merkle.manifest(docs.withColumn("given", F.coalesce("given", "leaf")), tree="lang", order="doc_id")
+    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of a byte-level tokenizer correspond to SentencePiece's."""
+    aligner = token_pairs.Aligner(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_pairs.aligned_documents(_table(spark, folder, "documents"), aligner)

@@ -1,11 +1,14 @@
 import os
+from collections import Counter
+from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from marquee.llm import packing, sentence_pieces
+from marquee.llm import packing, sentence_pieces, token_pairs
 from marquee.llm.token_ids import Encoder
 from tests.llm.test_duplicates import table, words
 
@@ -60,3 +63,52 @@ def test_unigram_models_are_rebuilt():
     model = sentence_pieces.PieceModel(pieces, True, False, b"", True, True)
     built = sentence_pieces.build(model)
     assert built.encode(" ab   ba ").tokens == ["▁ab", "▁", "ba"] and built.decode(built.encode("ab ba").ids) == "ab ba"
+
+
+def test_links_and_their_counts_match_a_plain_walk(spark, files):
+    aligner = token_pairs.Aligner(f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    rows = token_pairs.aligned_documents(table(spark, TEXTS).repartition(3), aligner).collect()
+    library = Tokenizer.from_file(f"{files}/byte_bpe_50k.json")
+    library.encode_special_tokens = True
+    pieces = sentencepiece.SentencePieceProcessor(model_file=f"{files}/piece_bpe_32k.model")
+    aligner.start()
+    texts, counts = {}, Counter()
+    for k, text in enumerate(TEXTS):
+        a = library.encode(f" {text}", add_special_tokens=False).ids if text else []
+        b = pieces.encode(text) if text else []
+        if b"".join(aligner.right_bytes[x] for x in b) != (b" " + text.encode() if text else b""):
+            a = b = []
+        a_ends, b_ends = (list(accumulate(len(of[x]) for x in ids)) for of, ids in ((aligner.left_bytes, a), (aligner.right_bytes, b)))
+        links = [(x, y) for x, s, e in zip(a, [0, *a_ends], a_ends) for y, t, f in zip(b, [0, *b_ends], b_ends) if s < f and t < e] if len(a) < 5000 else None
+        if links is None:  # too long for comparing all tokens with each other
+            links = walk(a, a_ends, b, b_ends)
+        cuts = [0, *sorted({*a_ends} & {*b_ends})]
+        groups = ";".join("|".join(",".join(str(x) for x, e in zip(ids, ends) if low < e <= high) for ids, ends in ((a, a_ends), (b, b_ends)))
+                          for low, high in zip(cuts, cuts[1:])) if len(a) < 5000 else None
+        texts[k] = (len(a), len(b), len(cuts) - 1, links, groups)
+        counts.update(links)
+    most = {y: max(n for (_, z), n in counts.items() if z == y) for y in {y for _, y in counts}}
+    assert len(rows) == len(TEXTS)
+    for r in rows:
+        n_a, n_b, n_groups, links, groups = texts[r.doc_id]
+        assert (r.n_a, r.n_b, r.n_groups, r.n_links) == (n_a, n_b, n_groups, len(links))
+        assert r.count_sum == sum(counts[x] for x in links) and r.n_best == sum(counts[x] == most[x[1]] for x in links)
+        assert groups is None or r.groups_sha256 == (sha256(groups.encode()).hexdigest() if groups else "")
+    assert token_pairs.aligned_documents(table(spark, []), aligner).count() == 0
+    assert [tuple(r)[1:] for r in token_pairs.aligned_documents(table(spark, [None, ""]), aligner).collect()] == [(0,) * 6 + ("",)] * 2
+
+
+def walk(a, a_ends, b, b_ends):
+    links, i, j = [], 0, 0
+    while i < len(a):
+        links.append((a[i], b[j]))
+        i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
+    return links
+
+
+def test_bitmaps_hold_sparse_and_dense_sets():
+    rng = np.random.default_rng(2)
+    sets = [np.sort(rng.choice(token_pairs.TEXTS, n, replace=False)) for n in (1, 511, 512, 513, 8192, 3)]
+    starts = np.cumsum([0, *map(len, sets)])[:-1]
+    packed = token_pairs.bitmaps(np.concatenate(sets), starts).to_pylist()
+    assert [token_pairs.members(p).tolist() for p in packed] == [s.tolist() for s in sets]
