@@ -31,7 +31,7 @@ from marquee.llm.corpus import bodies
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 16
 LONGEST_WORD = 100
 
 
