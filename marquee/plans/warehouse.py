@@ -4,28 +4,39 @@ Layout under a warehouse location::
 
     tables/<table>/v<version>-<id>/                    dimensions and bridge, rewritten per load
     tables/fact_movie_performance/load_batch_id=<b>/v<version>-<id>/   one folder per batch
-    manifests/v<version>-<id>/                         JSON rows naming the folders of a state
+    tables/<delivery table>/load_batch_id=<b>/v<version>-<id>/         what a run brought
+    manifests/v<version>.json                          the folders of a state
 
 A load computes the next state from the current one, writes every changed
-table to new folders, and only then writes the manifest that names them.
-Readers use the newest committed manifest, so a failed or rejected load
-leaves the previous state in force and nothing is ever written over data
-being read. Facts are partitioned by batch: a load writes only its own
-batch's folder and the manifest keeps referring to every other batch's
-folder, so a daily load costs one batch, not the whole fact history.
-The manifest also records each table's row count and largest key, so new
-keys start without a scan of the table.
+table to new folders, and only then creates the manifest that names them. A
+manifest appears whole or not at all, and each version is created once: of two
+loads that started from the same state the second finds its version taken, reads
+the new state and plans again. Readers use the newest manifest, so a failed or
+rejected load leaves the previous state in force and nothing is ever written over
+data being read.
+
+Facts are partitioned by batch: a load writes only its own batch's folder and the
+manifest keeps referring to every other batch's folder, so a daily load costs one
+batch, not the whole fact history. The manifest also records each table's row
+count and largest key, so new keys start without a scan of the table.
+
+The warehouse also keeps what each run delivered: its movies with their genres,
+its price index, and the movies set aside. With that, a run that is loaded late
+doesn't replace the values of later ones, and a faulty run can be taken out again
+(:mod:`marquee.plans.repair`).
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import reduce
 from urllib.parse import quote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +48,8 @@ from marquee.operators.merge import insert_if_absent, upsert
 from marquee.operators.quality import VIOLATION_COLUMNS, constraint_violations, table_violations
 from marquee.operators.relational import resolve_bridge_keys, resolve_fact_keys
 from marquee.operators.timeseries import period_change
-from marquee.schemas import FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
+from marquee.schemas import DELIVERIES, FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
+from marquee.sources.commit_files import CommitFolder
 
 FACTS = FACT_MOVIE_PERFORMANCE.name
 DIMENSIONS = [n for n in WAREHOUSE_TABLES if n != FACTS]
@@ -46,15 +58,9 @@ KEYS = {"dim_date": "date_key", "dim_cpi": "cpi_key", "dim_genre": "genre_key",
 MOVIE_ATTRIBUTES = ["title", "original_language", "runtime_minutes", "release_date",
                     "budget_usd", "revenue_usd", "popularity_score"]
 
-MANIFEST = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("kind", T.StringType()),        # table | facts | applied
-    T.StructField("name", T.StringType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("max_key", T.LongType()),
-])
+
+class CommitConflict(Exception):
+    """Another writer has committed the version that this one wanted; nothing was committed."""
 
 
 class LoadRejected(Exception):
@@ -79,21 +85,62 @@ class Staged:
 
 @dataclass
 class Entry:
-    path: str | None
+    """Where a table, or one batch of it, lies."""
+
+    path: str
     row_count: int = 0
     max_key: int = 0
 
 
 @dataclass
 class WarehouseState:
-    """One committed (or empty) version of the warehouse."""
+    """One committed (or empty) version of the warehouse.
+
+    ``deliveries`` has, for each applied run, what it brought by table name.
+    ``marks`` has the marks under which runs were loaded, if any were given.
+    """
 
     spark: SparkSession
     location: str
     version: int = 0
     tables: dict[str, Entry] = field(default_factory=dict)
     fact_batches: dict[str, Entry] = field(default_factory=dict)
-    applied: list[str] = field(default_factory=list)
+    deliveries: dict[str, dict[str, Entry]] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def applied(self) -> list[str]:
+        """The loaded runs in ascending order."""
+        return sorted(self.deliveries)
+
+    def next(self) -> "WarehouseState":
+        """A draft of the version that follows, equal to this one so far."""
+        return WarehouseState(self.spark, self.location, self.version + 1, dict(self.tables), dict(self.fact_batches),
+                              dict(self.deliveries), dict(self.marks))
+
+    def delivered(self, table: str, batches: Iterable[str] | None = None) -> DataFrame:
+        """What the runs in ``batches`` (default all) brought, with their ``load_batch_id``."""
+        schema = T.StructType([*DELIVERIES[table].fields, T.StructField("load_batch_id", T.StringType())])
+        parts = [self.spark.read.schema(DELIVERIES[table]).parquet(self.deliveries[b][table].path).withColumn("load_batch_id", F.lit(b))
+                 for b in (self.applied if batches is None else batches) if table in self.deliveries[b]]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def to_json(self) -> str:
+        def plain(entries: dict) -> dict:
+            return {k: plain(e) if isinstance(e, dict) else asdict(e) for k, e in entries.items()}
+
+        return json.dumps({"version": self.version, "tables": plain(self.tables), "fact_batches": plain(self.fact_batches),
+                           "deliveries": plain(self.deliveries), "marks": self.marks}, indent=1)
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, location: str, text: str) -> "WarehouseState":
+        found = json.loads(text)
+
+        def entries(rows: dict) -> dict[str, Entry]:
+            return {k: Entry(**e) for k, e in rows.items()}
+
+        return cls(spark, location, found["version"], entries(found["tables"]), entries(found["fact_batches"]),
+                   {b: entries(rows) for b, rows in found["deliveries"].items()}, found["marks"])
 
     def table(self, name: str) -> DataFrame:
         spec = WAREHOUSE_TABLES[name]
@@ -141,37 +188,15 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    @property
-    def manifest_dir(self) -> str:
-        return f"{self.location}/manifests"
-
-    def _manifest_files(self) -> list[str]:
-        """All manifests by name; listing opens none of them."""
-        try:
-            return self.spark.read.schema(MANIFEST).option("recursiveFileLookup", True).json(self.manifest_dir).inputFiles()
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+    def _manifests(self) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.location}/manifests")
 
     def state(self) -> WarehouseState:
-        files = self._manifest_files()
-        if not files:
+        manifests = self._manifests()
+        versions = [n for n in manifests.names() if n.startswith("v") and n.endswith(".json")]
+        if not versions:
             return WarehouseState(self.spark, self.location)
-        newest = max(files).rpartition("/")[0]  # the folder names sort by version
-        current = self.spark.read.schema(MANIFEST).json(newest).collect()
-        version = current[0]["version"]
-        state = WarehouseState(self.spark, self.location, version)
-        for r in current:
-            entry = Entry(r["path"], r["row_count"] or 0, r["max_key"] or 0)
-            if r["kind"] == "table":
-                state.tables[r["name"]] = entry
-            elif r["kind"] == "facts":
-                state.fact_batches[r["batch"]] = entry
-            elif r["kind"] == "applied":
-                state.applied.append(r["batch"])
-        state.applied.sort()
-        return state
+        return WarehouseState.from_json(self.spark, self.location, manifests.read(versions[-1]))
 
     def _folder(self, table: str, version: int, batch: str | None = None) -> str:
         tag = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -179,6 +204,13 @@ class Warehouse:
             return f"{self.location}/tables/{table}/{tag}"
         return f"{self.location}/tables/{table}/load_batch_id={quote(batch, safe='')}/{tag}"
 
+    def write_delivery(self, df: DataFrame, table: str, version: int, batch: str) -> Entry:
+        """Write what a run brought to a new folder."""
+        path, stats = self._folder(table, version, batch), Observation(f"{table}_stats")
+        rows = df.select(*DELIVERIES[table].fieldNames()).observe(stats, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("errorifexists").parquet(path)
+        return Entry(path, int(stats.get.get("n") or 0))
+
     def write_table(self, df: DataFrame, spec: TableSpec, version: int, batch: str | None = None) -> Entry:
         """Write one table to a new folder; its row count and largest key are observed during the write."""
         path = self._folder(spec.name, version, batch)
@@ -192,20 +224,30 @@ class Warehouse:
         return Entry(path, int(got.get("n") or 0), int(got.get("k") or 0) if key is not None else 0)
 
     def commit(self, state: WarehouseState) -> WarehouseState:
-        """Write the manifest of ``state`` as the next version; this is the commit point.
+        """Create the manifest of ``state``; this is the commit point.
 
-        A version has one fixed name that is never overwritten, so the second of
-        two loads that started from the same state fails and can be tried again.
+        Raises :class:`CommitConflict` if another writer was first with this version.
         """
-        version = state.version
-        rows = [(version, "table", n, None, e.path, e.row_count, e.max_key) for n, e in state.tables.items()]
-        rows += [(version, "facts", FACTS, b, e.path, e.row_count, e.max_key)
-                 for b, e in state.fact_batches.items()]
-        rows += [(version, "applied", None, b, None, None, None) for b in state.applied]
-        path = f"{self.manifest_dir}/v{version:08d}"
-        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("errorifexists").json(path)
+        if not self._manifests().create(f"v{state.version:08d}.json", state.to_json()):
+            raise CommitConflict(f"version {state.version} of {self.location} was committed by another writer")
         return state
 
+    def change(self, plan: Callable[[WarehouseState], WarehouseState], state: WarehouseState | None = None) -> WarehouseState:
+        """Commit what ``plan`` makes of the current state, and plan again if another writer was first.
+
+        A plan that returns the state it was given changes nothing. ``state`` may
+        be given if it was just read.
+        """
+        while True:
+            state = state or self.state()
+            planned = plan(state)
+            if planned is state:
+                return state
+            try:
+                return self.commit(planned)
+            except CommitConflict:
+                state = None
+
     def create_empty(self) -> WarehouseState:
         """Declare the warehouse tables empty, as a new version replacing what was current."""
         current = self.state()
@@ -272,15 +314,21 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
 
     Each table is checkpointed once computed. The four dimensions do not
     depend on each other and are built as concurrent jobs; the bridge and
-    the facts, which read the new dimensions, follow.
+    the facts, which read the new dimensions, follow. Movies and months of the
+    index that a later run has brought too keep that run's values.
     """
+    later = [b for b in state.applied if b > batch_id]
+
     def dim_date():
         return insert_if_absent(state.table("dim_date"), month_members(staged.movie_facts),
                                 ["full_date"], "date_key", state.max_key("dim_date")).checkpoint()
 
+    def unless_later(rows: DataFrame, table: str, key: str) -> DataFrame:
+        return rows.join(state.delivered(table, later).select(key).distinct(), key, "left_anti") if later else rows
+
     def dim_cpi():
-        return upsert(state.table("dim_cpi"), cpi_members(staged.cpi), ["year_month"], "cpi_key",
-                      ["cpi_value", "yoy_pct_change"], start=state.max_key("dim_cpi")).checkpoint()
+        return upsert(state.table("dim_cpi"), unless_later(cpi_members(staged.cpi), "delivered_cpi", "year_month"), ["year_month"],
+                      "cpi_key", ["cpi_value", "yoy_pct_change"], start=state.max_key("dim_cpi")).checkpoint()
 
     def dim_genre():
         genres = staged.movie_genres.select("genre_name").distinct()
@@ -288,8 +336,8 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
                                 state.max_key("dim_genre")).checkpoint()
 
     def dim_movie():
-        return upsert(state.table("dim_movie"), conform_movies(staged.movie_facts, wide=True),
-                      ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
+        movies = unless_later(conform_movies(staged.movie_facts, wide=True), "delivered_movies", "movie_id")
+        return upsert(state.table("dim_movie"), movies, ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
                       load_time=load_time, start=state.max_key("dim_movie")).checkpoint()
 
     with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
@@ -336,30 +384,49 @@ def collect_violations(would_be: WouldBe) -> list[dict]:
         return [row for part in pool.map(check, list(tables)) for row in part]
 
 
+def movies_with_genres(staged: Staged) -> DataFrame:
+    """The movies a run brings: warehouse attributes, release month and genre names."""
+    genres = staged.movie_genres.groupBy("movie_id").agg(F.array_sort(F.collect_set("genre_name")).alias("genre_names"))
+    months = staged.movie_facts.select("movie_id", "year_month")
+    return (conform_movies(staged.movie_facts).join(months, "movie_id").join(genres, "movie_id", "left")
+            .withColumn("genre_names", F.coalesce("genre_names", F.array().cast("array<string>"))))
+
+
 def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: datetime,
-               state: WarehouseState | None = None) -> WarehouseState:
+               state: WarehouseState | None = None, set_aside: DataFrame | None = None, mark: str | None = None) -> WarehouseState:
     """Load one run into the warehouse, all or nothing; returns the committed state.
 
     Raises :class:`LoadRejected` (committing nothing) when the would-be
     state breaks a constraint. The batch's earlier facts are replaced, other
-    batches are untouched, and an empty batch only removes its facts.
+    batches are untouched, and an empty batch only removes its facts. If another
+    load commits meanwhile, this one is planned again on top of it. ``set_aside``
+    has movies kept out of the run, to be recorded with it, and ``mark`` is kept
+    in the state's ``marks``.
     """
-    state = state or warehouse.state()
-    would_be = plan_load(state, staged, batch_id, load_time)
-    breaches = collect_violations(would_be)
-    if breaches:
-        raise LoadRejected(batch_id, breaches)
-    nxt = WarehouseState(warehouse.spark, warehouse.location, state.version + 1,
-                         applied=sorted(set(state.applied) | {batch_id}))
-    # The tables are written to new folders as concurrent jobs; the manifest commit follows them all.
-    with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
-        written = {name: pool.submit(warehouse.write_table, df, WAREHOUSE_TABLES[name], nxt.version)
-                   for name, df in would_be.dimensions.items()}
-        facts_written = pool.submit(warehouse.write_table, would_be.new_facts, FACT_MOVIE_PERFORMANCE,
-                                    nxt.version, batch_id)
-        nxt.tables = {name: f.result() for name, f in written.items()}
-        facts_entry = facts_written.result()
-    nxt.fact_batches = {b: e for b, e in state.fact_batches.items() if b != batch_id}
-    if facts_entry.row_count > 0:
-        nxt.fact_batches[batch_id] = facts_entry
-    return warehouse.commit(nxt)
+    def plan(current: WarehouseState) -> WarehouseState:
+        would_be = plan_load(current, staged, batch_id, load_time)
+        breaches = collect_violations(would_be)
+        if breaches:
+            raise LoadRejected(batch_id, breaches)
+        nxt = current.next()
+        brought = {"delivered_movies": movies_with_genres(staged), "delivered_cpi": cpi_members(staged.cpi, wide=False)}
+        if set_aside is not None:
+            brought["quarantined_movies"] = set_aside
+        # The tables are written to new folders as concurrent jobs; the manifest commit follows them all.
+        with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
+            written = {name: pool.submit(warehouse.write_table, df, WAREHOUSE_TABLES[name], nxt.version)
+                       for name, df in would_be.dimensions.items()}
+            facts_written = pool.submit(warehouse.write_table, would_be.new_facts, FACT_MOVIE_PERFORMANCE, nxt.version, batch_id)
+            delivered = {name: pool.submit(warehouse.write_delivery, df, name, nxt.version, batch_id) for name, df in brought.items()}
+            nxt.tables |= {name: f.result() for name, f in written.items()}
+            nxt.deliveries[batch_id] = {name: f.result() for name, f in delivered.items()}
+            facts_entry = facts_written.result()
+        nxt.fact_batches.pop(batch_id, None)
+        if facts_entry.row_count > 0:
+            nxt.fact_batches[batch_id] = facts_entry
+        nxt.marks.pop(batch_id, None)
+        if mark is not None:
+            nxt.marks[batch_id] = mark
+        return nxt
+
+    return warehouse.change(plan, state)

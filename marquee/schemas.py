@@ -246,4 +246,15 @@ WAREHOUSE_TABLES: dict[str, TableSpec] = {
     for spec in (DIM_DATE, DIM_CPI, DIM_GENRE, DIM_MOVIE, DIM_MOVIE_GENRE, FACT_MOVIE_PERFORMANCE)
 }
 
+# What a run brought to the warehouse, kept so that runs can be loaded late or taken out.
+DELIVERIES: dict[str, T.StructType] = {
+    "delivered_movies": T.StructType([
+        *[T.StructField(f.name, f.dataType) for f in DIM_MOVIE.schema.fields if f.name not in ("movie_key", "created_at")],
+        T.StructField("year_month", T.StringType()),
+        T.StructField("genre_names", T.ArrayType(T.StringType())),
+    ]),
+    "delivered_cpi": T.StructType([T.StructField(f.name, f.dataType) for f in DIM_CPI.schema.fields if f.name != "cpi_key"]),
+    "quarantined_movies": T.StructType([*MOVIE_FACTS.fields, T.StructField("breaches", T.ArrayType(T.StringType()))]),
+}
+
 STAR_TABLES: dict[str, TableSpec] = {**WAREHOUSE_TABLES, ETL_VALIDATION_LOG.name: ETL_VALIDATION_LOG}

@@ -1,9 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans.warehouse import FACTS, LoadRejected, Staged, Warehouse, load_batch
+from marquee.plans.warehouse import FACTS, CommitConflict, LoadRejected, Staged, Warehouse, WarehouseState, load_batch
 from marquee.schemas import CPI_SERIES, MOVIE_FACTS, MOVIE_GENRES
 
 T1 = datetime(2024, 3, 1, 2, 0)
@@ -68,18 +69,57 @@ def test_batch_ids_are_text(spark, scratch):
 
 
 def test_second_of_two_writers_fails(spark, scratch):
-    import pytest
-    from pyspark.errors import AnalysisException
+    wh = Warehouse(spark, f"{scratch}/two")
+    assert wh.state().version == 0
+    wh.commit(WarehouseState(spark, wh.location, 1, marks={"a": "1"}))
+    with pytest.raises(CommitConflict):
+        wh.commit(WarehouseState(spark, wh.location, 1, marks={"b": "1"}))
+    wh.commit(WarehouseState(spark, wh.location, 2, marks={"a": "1", "c": "1"}))
+    assert wh.state().marks == {"a": "1", "c": "1"} and wh.state().version == 2
 
-    from marquee.plans.warehouse import Warehouse, WarehouseState
 
-    wh = Warehouse(spark, f"{scratch}/two")
+def test_of_many_writers_one_creates_the_version(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/many")
+
+    def write(k):
+        try:
+            return wh.commit(WarehouseState(spark, wh.location, 1, marks={"by": str(k)})).marks["by"]
+        except CommitConflict:
+            return None
+
+    with ThreadPoolExecutor(16) as pool:
+        winners = [w for w in pool.map(write, range(64)) if w is not None]
+    assert winners == [wh.state().marks["by"]]
+
+
+def test_loads_at_once_both_end_up_in_the_warehouse(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    start = load_batch(wh, _staged(spark, [1]), "A", T1)
+    with ThreadPoolExecutor(2) as pool:
+        loads = [pool.submit(load_batch, wh, _staged(spark, [m], [(m, g)]), b, T2, start) for m, g, b in ((2, "War", "B"), (3, "Noir", "C"))]
+        assert sorted(f.result().version for f in loads) == [2, 3]
+    now = wh.state()
+    assert now.applied == ["A", "B", "C"] and _fact_counts(now) == {"A": 1, "B": 1, "C": 1}
+    movies, genres = now.table("dim_movie").collect(), now.table("dim_genre").collect()
+    assert {r["movie_id"] for r in movies} == {1, 2, 3} and len({r["movie_key"] for r in movies}) == 3
+    assert {r["genre_name"] for r in genres} == {"War", "Noir"} and len({r["genre_key"] for r in genres}) == 2
+
+
+def test_leftovers_of_a_crashed_commit_block_nothing(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    spark.range(1).write.json(f"{scratch}/wh/manifests/v00000001.json.tmp")
+    spark.range(1).write.json(f"{scratch}/wh/manifests/v00000002")
     assert wh.state().version == 0
-    wh.commit(WarehouseState(spark, wh.location, 1, applied=["a"]))
-    with pytest.raises(AnalysisException):
-        wh.commit(WarehouseState(spark, wh.location, 1, applied=["b"]))
-    wh.commit(WarehouseState(spark, wh.location, 2, applied=["a", "c"]))
-    assert wh.state().applied == ["a", "c"] and wh.state().version == 2
+    load_batch(wh, _staged(spark, [1]), "A", T1)
+    assert load_batch(wh, _staged(spark, [2]), "B", T1).version == wh.state().version == 2
+
+
+def test_late_run_keeps_values_of_later_runs(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    load_batch(wh, _staged(spark, [1, 2], [(1, "War")], revenue=7000), "B", T2)
+    state = load_batch(wh, _staged(spark, [2, 3], [(2, "Noir")], revenue=5000), "A", T1)
+    assert {r["movie_id"]: int(r["revenue_usd"]) for r in state.table("dim_movie").collect()} == {1: 7000, 2: 7000, 3: 5000}
+    assert state.row_count("dim_movie_genre") == 2
 
 
 def test_check_log_refuses_a_status_that_is_too_long(spark, scratch):
