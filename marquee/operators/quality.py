@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import overflows
 from marquee.operators.relational import orphan_rows
-from marquee.schemas import TableSpec
+from marquee.schemas import DIM_GENRE, DIM_MOVIE, FACT_MOVIE_PERFORMANCE, TableSpec
 
 
 @dataclass(frozen=True)
@@ -199,6 +199,22 @@ def table_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
     return out.filter(F.col("violations") > 0)
 
 
+def movie_breaches(movie_facts: DataFrame, movie_genres: DataFrame) -> DataFrame:
+    """One row per staged movie: ``movie_id`` and ``breaches``, the warehouse columns whose limit it would break.
+
+    The columns are in alphabetical order; a movie with several overlong genre
+    names breaks ``genre_name`` once.
+    """
+    staged_as = {"budget_usd": "budget", "revenue_usd": "revenue", "popularity_score": "popularity"}
+    limits = DIM_MOVIE.decimals() | FACT_MOVIE_PERFORMANCE.decimals()
+    broken = {name: overflows(staged_as.get(name, name), t.precision, t.scale) for name, t in limits.items()}
+    broken |= {name: F.length(name) > most for name, most in DIM_MOVIE.lengths.items()}
+    broken |= {name: F.col(f"long_{name}") for name in DIM_GENRE.lengths}
+    overlong = movie_genres.groupBy("movie_id").agg(*[F.max(F.length(name) > most).alias(f"long_{name}") for name, most in DIM_GENRE.lengths.items()])
+    return (movie_facts.join(overlong, "movie_id", "left")
+            .select("movie_id", F.array_compact(F.array(*[F.when(broken[name], name) for name in sorted(broken)])).alias("breaches")))
+
+
 def _unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows sharing a value of each unique key, all keys of the table in one grouping-sets aggregate.
 

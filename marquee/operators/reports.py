@@ -9,9 +9,9 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import cluster_label
@@ -242,3 +242,46 @@ def publish_reports(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, d
     for name, report in tables.items():
         write_parquet(report, f"{folder}/{name}")
     return list(tables)
+
+
+MOVEMENTS = ("added", "restated", "lost")
+
+
+def revenue_restatements(facts: DataFrame, dim_movie: DataFrame, delivered: DataFrame) -> DataFrame:
+    """How each run moved the revenue of each genre, one row per run and genre that it moved.
+
+    A movie counts with the revenue of its latest fact, in full for each genre it
+    was linked to by then. Since a movie's revenue and links only change in runs
+    that deliver it, every fact is compared with the movie's fact before, and the
+    differences are added up; no run's whole report is worked out. ``delivered``
+    has each run's movies with their ``genre_names``.
+    """
+    links = (delivered.select("movie_id", "load_batch_id", F.explode("genre_names").alias("genre_name"))
+             .groupBy("movie_id", "genre_name").agg(F.min("load_batch_id").alias("since")))
+    history = Window.partitionBy("movie_id").orderBy("load_batch_id")
+    steps = (facts.join(dim_movie.select("movie_key", "movie_id"), "movie_key")
+             .select("movie_id", "load_batch_id", F.col("revenue_usd").alias("after"), F.lag("revenue_usd").over(history).alias("earlier"))
+             .join(links, "movie_id").where("since <= load_batch_id")
+             .withColumn("before", F.when(F.col("since") < F.col("load_batch_id"), F.col("earlier"))))
+    moved = {"added": F.col("before").isNull() & F.col("after").isNotNull(),
+             "restated": F.col("before") != F.col("after"),
+             "lost": F.col("before").isNotNull() & F.col("after").isNull()}
+    amounts = {"added": F.col("after"), "restated": F.col("after") - F.col("before"), "lost": F.col("before")}
+    sums = steps.groupBy("load_batch_id", "genre_name").agg(
+        *[F.count_if(moved[m]).alias(f"movies_{m}") for m in MOVEMENTS],
+        *[F.coalesce(F.sum(F.when(moved[m], amounts[m])), F.lit(0)).cast("decimal(24,2)").alias(f"revenue_{m}") for m in MOVEMENTS])
+    so_far = Window.partitionBy("genre_name").orderBy("load_batch_id")
+    total = F.sum(F.expr("revenue_added + revenue_restated - revenue_lost")).over(so_far).cast("decimal(24,2)")
+    return (sums.where("movies_added + movies_restated + movies_lost > 0").withColumn("total_revenue", total)
+            .select("load_batch_id", "genre_name", *[f"movies_{m}" for m in MOVEMENTS], *[f"revenue_{m}" for m in MOVEMENTS], "total_revenue"))
+
+
+def movie_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per movie of a warehouse: its attributes, genre names and the runs with a fact of it."""
+    genres = (tables["dim_movie_genre"].join(tables["dim_genre"], "genre_key")
+              .groupBy("movie_key").agg(F.array_sort(F.collect_list("genre_name")).alias("genre_names")))
+    runs = tables["fact_movie_performance"].groupBy("movie_key").agg(F.array_sort(F.collect_set("load_batch_id")).alias("load_batch_ids"))
+    none = F.array().cast("array<string>")
+    return (tables["dim_movie"].join(genres, "movie_key", "left").join(runs, "movie_key", "left")
+            .select("movie_id", "title", "original_language", "runtime_minutes", "release_date", "budget_usd", "revenue_usd", "popularity_score",
+                    F.coalesce("genre_names", none).alias("genre_names"), F.coalesce("load_batch_ids", none).alias("load_batch_ids")))

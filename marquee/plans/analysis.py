@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, estimates, history, recommend, relational, reports
-from marquee.plans import refresh, transform
+from marquee.plans import refresh, repair, transform
 from marquee.plans.warehouse import FACTS, Warehouse, WarehouseState
 from marquee.plans.workspace import new_run_dir
 from marquee.sources import tables
@@ -57,3 +58,39 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     state, _ = refresh.load_runs(spark, movies, tables.read_ratings(spark, source_dir), tables.read_observations(spark, source_dir),
                                  tables.batch_ids(movies), run, Warehouse(spark, f"{run}/warehouse"))
     return publish_dashboard(state, f"{run}/reports")
+
+
+def _load(spark: SparkSession, source_dir: str, warehouse: Warehouse, batches: list[str], work_dir: str) -> WarehouseState:
+    state, _ = refresh.load_runs(spark, tables.read_movies(spark, source_dir), tables.read_ratings(spark, source_dir),
+                                 tables.read_observations(spark, source_dir), batches, work_dir, warehouse)
+    return state
+
+
+def load_with_quarantine(spark: SparkSession, source_dir: str, batch: str = "run_2024-03-06") -> DataFrame:
+    """Every movie of a run loaded on top of the earlier ones, with the limits it breaks and its facts."""
+    movies, run = tables.read_movies(spark, source_dir), new_run_dir(spark, "quarantine")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    _load(spark, source_dir, warehouse, [b for b in tables.batch_ids(movies) if b < batch], run)
+    rows = movies.where(F.col("batch_id") == batch)
+    staged, _ = transform.run_transform(rows, tables.read_ratings(spark, source_dir), tables.read_observations(spark, source_dir), f"{run}/staging")
+    state, judged = repair.load_with_quarantine(warehouse, staged, batch, transform.load_time_of(rows))
+    loaded = (state.facts_of(batch).join(state.table("dim_movie").select("movie_key", "movie_id"), "movie_key")
+              .groupBy("movie_id").agg(F.count("*").alias("fact_rows")))
+    return judged.join(loaded, "movie_id", "left").select("movie_id", "breaches", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"))
+
+
+def repair_run_history(spark: SparkSession, source_dir: str, faulty: str = "run_2024-03-04", missed: str = "run_2024-03-02") -> DataFrame:
+    """The movies after loading all runs but one, then that one late, and taking a faulty one out."""
+    run = new_run_dir(spark, "repair")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    runs = tables.batch_ids(tables.read_movies(spark, source_dir))
+    _load(spark, source_dir, warehouse, [b for b in runs if b != missed], f"{run}/first")
+    _load(spark, source_dir, warehouse, [missed], f"{run}/late")
+    return reports.movie_overview(repair.take_out(warehouse, faulty).all_tables())
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each run moved the revenue of each genre."""
+    run = new_run_dir(spark, "restatements")
+    state = _load(spark, source_dir, Warehouse(spark, f"{run}/warehouse"), tables.batch_ids(tables.read_movies(spark, source_dir)), run)
+    return reports.revenue_restatements(state.table(FACTS), state.table("dim_movie"), state.delivered("delivered_movies"))

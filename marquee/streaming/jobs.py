@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators.relational import rating_summary
 from marquee.plans import transform
+from marquee.plans.repair import take_out
 from marquee.plans.warehouse import LoadRejected, Warehouse, load_batch
 from marquee.plans.workspace import new_run_dir
 from marquee.schemas import MOVIES_METADATA, RATING_FEED, RATINGS
 from marquee.sources import tables
 from marquee.streaming import feeds
 
+
 def _ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.table_stream(spark, source_dir, "ratings", RATINGS)
 
@@ -54,19 +57,26 @@ def apply_catalog_stream(spark: SparkSession, catalog: DataFrame, ratings: DataF
                          timeout_s: int | None = None) -> Warehouse:
     """Apply every catalogue run that has landed in ``catalog`` (a stream) to ``warehouse``, in run order.
 
-    Each run is transformed and loaded with the warehouse rules; a rejected
-    run changes nothing. A restart goes on with what has landed since; later
-    files of a run apply that run again, whole.
+    Each run is transformed and loaded with the warehouse rules. A run that is
+    rejected leaves nothing in the warehouse, even if files of it that came
+    earlier had been loaded. The warehouse keeps a mark of each run's rows, so a
+    run is loaded again only if more of it has landed, also after a crash between
+    the load and the stream's checkpoint.
     """
     summary = rating_summary(ratings).checkpoint()
 
     def apply_unit(rows: DataFrame, unit: str) -> None:
+        rows = rows.checkpoint()
+        n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        mark = f"{n}:{total}"
+        if warehouse.state().marks.get(unit) == mark:
+            return
         staged, _ = transform.run_transform(rows, ratings, observations, new_run_dir(spark, f"staging-{unit}"),
                                             summary=summary)
         try:
-            load_batch(warehouse, staged, unit, transform.load_time_of(rows))
+            load_batch(warehouse, staged, unit, transform.load_time_of(rows), mark=mark)
         except LoadRejected:
-            pass  # a rejected run changes nothing
+            take_out(warehouse, unit)
 
     feeds.catalog_upsert_stream(catalog, apply_unit, f"{work_dir}/landed", checkpoint, timeout_s)
     return warehouse
