@@ -29,13 +29,17 @@ def rating_summary(ratings: DataFrame, key: str = "movie_id", value: str = "rati
     )
 
 
-def enrich_left(movies: DataFrame, summary: DataFrame, key: str = "movie_id") -> DataFrame:
-    """Every movie with its rating aggregates; unrated movies get NULL, never 0.
+def attach_ratings(movies: DataFrame, summary: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Every movie with its rating aggregates as they are; movies without any rating row get NULL.
 
     Ratings of movies absent from ``movies`` (and of NULL ids) drop out.
     """
-    joined = movies.join(summary.filter(F.col(key).isNotNull()), key, "left")
-    return joined.withColumn(
+    return movies.join(summary.filter(F.col(key).isNotNull()), key, "left")
+
+
+def enrich_left(movies: DataFrame, summary: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Every movie with its rating aggregates; movies without a non-NULL rating get NULL, never 0."""
+    return attach_ratings(movies, summary, key).withColumn(
         "rating_count", F.when(F.col("rating_count") > 0, F.col("rating_count")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, estimates, history, recommend, relational, reports
 from marquee.plans import refresh, repair, transform
+from marquee.plans.rating_sums import BEFORE_FEED, RatingSums
 from marquee.plans.warehouse import FACTS, Warehouse, WarehouseState
 from marquee.plans.workspace import new_run_dir
 from marquee.sources import tables
@@ -94,3 +95,15 @@ def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "restatements")
     state = _load(spark, source_dir, Warehouse(spark, f"{run}/warehouse"), tables.batch_ids(tables.read_movies(spark, source_dir)), run)
     return reports.revenue_restatements(state.table(FACTS), state.table("dim_movie"), state.delivered("delivered_movies"))
+
+
+def daily_rating_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating figures of every run's movies, from stored sums that each run only adds its new ratings to."""
+    catalog, feed, run = tables.read_movies(spark, source_dir), tables.read_rating_feed(spark, source_dir), new_run_dir(spark, "sums")
+    sums = RatingSums(spark, f"{run}/sums").add(tables.read_ratings(spark, source_dir), BEFORE_FEED)
+    began = catalog.where("batch_id is not null").groupBy("batch_id").agg(F.min("extracted_at").alias("at")).orderBy("at", "batch_id").collect()
+    for batch, at in began:
+        movies = cleaning.clean_catalog(catalog.where(F.col("batch_id") == batch)).select(F.lit(batch).alias("batch_id"), "movie_id")
+        figures = relational.attach_ratings(movies, sums.add(feed, at, "arrived_at").summary())
+        figures.select("batch_id", "movie_id", "avg_rating", "rating_count").write.mode("append").parquet(f"{run}/figures")
+    return spark.read.parquet(f"{run}/figures")

@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.plans import refresh
+from marquee.plans.rating_sums import BEFORE_FEED, RatingSums
 from marquee.plans.warehouse import LoadRejected, Warehouse
 from marquee.sources import tables
 
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--log", required=True)
     daily.add_argument("--staging", required=True)
     daily.add_argument("--batch", required=True)
+    daily.add_argument("--rating-sums", help="store of rating sums; only ratings of the feed that are new are then read")
     every = sub.add_parser("load-all", help="load every run of the catalogue in order")
     every.add_argument("--source", required=True)
     every.add_argument("--warehouse", required=True)
@@ -40,9 +42,15 @@ def main(argv: list[str] | None = None) -> int:
     observations = tables.read_observations(spark, args.source)
     warehouse = Warehouse(spark, args.warehouse)
     if args.command == "daily":
+        sums = None
+        if args.rating_sums:
+            sums = RatingSums(spark, args.rating_sums)
+            if sums.until() is None:
+                sums.add(ratings, BEFORE_FEED)
+            ratings = tables.read_rating_feed(spark, args.source)
         try:
             result = refresh.daily_refresh(spark, movies, ratings, observations, args.batch, args.staging,
-                                           warehouse, refresh.CheckLog(spark, args.log))
+                                           warehouse, refresh.CheckLog(spark, args.log), rating_sums=sums)
         except (LoadRejected, refresh.ValidationFailed) as failure:
             print(failure, file=sys.stderr)
             return 1

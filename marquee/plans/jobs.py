@@ -24,7 +24,7 @@ from marquee.plans.warehouse import (
 )
 from marquee.plans.workspace import new_run_dir
 from marquee.schemas import (
-    CPI_SERIES, DIM_CPI, DIM_DATE, DIM_GENRE, DIM_MOVIE, MOVIE_FACTS, MOVIE_GENRES, STAR_TABLES,
+    CPI_SERIES, DIM_CPI, DIM_DATE, DIM_GENRE, DIM_MOVIE, ETL_VALIDATION_LOG, MOVIE_FACTS, MOVIE_GENRES, STAR_TABLES,
 )
 from marquee.sources import tables
 from marquee.sources.csv_io import read_csv_text, write_csv
@@ -397,7 +397,7 @@ def fact_batch_replace(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, source_dir: str, batch: str = "run_2024-03-06") -> DataFrame:
-    """Breaches of the would-be state of loading ``batch`` on top of every earlier run."""
+    """Breaches of the would-be state of loading ``batch`` on top of every earlier run, the check log included."""
     movies = tables.read_movies(spark, source_dir)
     earlier = [b for b in tables.batch_ids(movies) if b < batch]
     state = _all_runs(spark, source_dir, earlier)
@@ -406,7 +406,8 @@ def constraint_violations(spark: SparkSession, source_dir: str, batch: str = "ru
     staged, _ = transform.run_transform(rows, tables.read_ratings(spark, source_dir),
                                         tables.read_observations(spark, source_dir), f"{run}/staging")
     would_be = plan_load(state, staged, batch, transform.load_time_of(rows))
-    return would_be_violations(would_be)
+    log = quality.table_violations(tables.read_validation_log(spark, source_dir), ETL_VALIDATION_LOG).select(*quality.VIOLATION_COLUMNS)
+    return would_be_violations(would_be).unionByName(log)
 
 
 def multi_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:

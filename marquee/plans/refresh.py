@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from marquee.operators import quality
 from marquee.operators.keys import append_keys, max_key
 from marquee.operators.relational import rating_summary
-from marquee.plans.transform import load_time_of, run_transform
+from marquee.plans.rating_sums import RatingSums
+from marquee.plans.transform import extract_began, load_time_of, run_transform
 from marquee.plans.warehouse import LoadRejected, Staged, Warehouse, WarehouseState, load_batch
 from marquee.schemas import ETL_VALIDATION_LOG, VALIDATION_LOG
 from marquee.sources.parquet_io import read_or_empty
@@ -125,16 +126,20 @@ class RefreshResult:
 def daily_refresh(spark: SparkSession, movies: DataFrame, ratings: DataFrame, observations: DataFrame,
                   batch_id: str, staging_dir: str, warehouse: Warehouse, log: CheckLog,
                   load_time: datetime | None = None, run_time: datetime | None = None,
-                  raise_on_failure: bool = True) -> RefreshResult:
+                  raise_on_failure: bool = True, rating_sums: RatingSums | None = None) -> RefreshResult:
     """Stage the index and catalogue, transform, load, then check; each stage needs the previous one.
 
+    With ``rating_sums``, ``ratings`` is a feed with a column ``arrived_at``, of
+    which only the rows are read that arrived since the store was last brought up
+    to date; a store is started by adding the history before the feed to it.
     A rejected load raises :class:`LoadRejected` before any check runs; a
     FAILED verdict raises :class:`ValidationFailed` after the log is saved.
     """
     batch_rows = movies.filter(F.col("batch_id") == F.lit(batch_id))
     load_time = load_time or load_time_of(batch_rows)
     run_time = run_time or load_time
-    staged, _ = run_transform(batch_rows, ratings, observations, staging_dir)
+    summary = None if rating_sums is None else rating_sums.add(ratings, extract_began(batch_rows), "arrived_at").summary()
+    staged, _ = run_transform(batch_rows, ratings, observations, staging_dir, summary=summary)
     state = load_batch(warehouse, staged, batch_id, load_time)
     checks = validation_run(state, batch_id, run_time, log, raise_on_failure)
     return RefreshResult(staged, state, checks)

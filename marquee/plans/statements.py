@@ -176,7 +176,7 @@ months AS (SELECT DISTINCT strftime(release_date, '%Y-%m') AS year_month FROM cl
 facts AS (
   SELECT c.movie_id, strftime(c.release_date, '%Y-%m') AS year_month,
     CAST(round(s.avg_rating, 3) AS DECIMAL(4,3)) AS avg_rating,
-    CASE WHEN s.rating_count > 0 THEN s.rating_count END AS rating_count,
+    s.rating_count,
     CAST(c.revenue AS DECIMAL(14,2)) AS revenue_usd, CAST(c.budget AS DECIMAL(14,2)) AS budget_usd,
     (c.release_date IS NOT NULL) AS dated,
     (strftime(c.release_date, '%Y-%m') IN (SELECT year_month FROM series)) AS indexed

@@ -8,15 +8,16 @@ each would re-aggregate the whole rating history.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import clean_catalog, explode_tags, rejected_catalog_rows
 from marquee.operators.clustering import ClusterModel, rating_clusters
-from marquee.operators.relational import add_roi_and_month, enrich_left, rating_summary, stage_counts
+from marquee.operators.relational import add_roi_and_month, attach_ratings, rating_summary, stage_counts
 from marquee.plans.warehouse import Staged
 from marquee.schemas import CPI_SERIES, MOVIE_FACTS, MOVIE_GENRES
 from marquee.sources.csv_io import write_csv
@@ -24,6 +25,7 @@ from marquee.sources.observations import latest_series
 from marquee.sources.parquet_io import read_parquet, write_parquet
 
 DEFAULT_SERIES = "IDX_URBAN_ALL"
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -35,7 +37,7 @@ class TransformResult:
 
 def enriched_movies(batch_rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Cleaned movies with rating aggregates, ROI and release month, materialized once."""
-    return add_roi_and_month(enrich_left(clean_catalog(batch_rows), summary)).checkpoint()
+    return add_roi_and_month(attach_ratings(clean_catalog(batch_rows), summary)).checkpoint()
 
 
 def movie_facts(batch_rows: DataFrame, ratings: DataFrame | None = None,
@@ -61,12 +63,13 @@ def stage(result: TransformResult, cpi: DataFrame, staging_dir: str,
     The price series is also written as headed CSV; catalogue rows that
     cleaning removed go to a quarantine table beside the staged output.
     Later stages read the written files, so the learned clusters are fixed
-    once written.
+    once written. The row count of each staged table is taken while it is
+    written, logged, and returned with the tables.
     """
     root = staging_dir.rstrip("/")
-    writes = [(write_parquet, result.movie_facts, f"{root}/movie_facts"),
-              (write_parquet, result.movie_genres, f"{root}/movie_genres"),
-              (write_parquet, cpi, f"{root}/cpi"),
+    tables = {"movie_facts": result.movie_facts, "movie_genres": result.movie_genres, "cpi": cpi}
+    seen = {name: Observation(f"staged_{name}") for name in tables}
+    writes = [*[(write_parquet, df.observe(seen[name], F.count(F.lit(1)).alias("n")), f"{root}/{name}") for name, df in tables.items()],
               (write_csv, cpi.orderBy("year_month"), f"{root}/cpi_csv")]
     if quarantine is not None:
         writes.append((write_parquet, quarantine, f"{root}/quarantine"))
@@ -74,11 +77,14 @@ def stage(result: TransformResult, cpi: DataFrame, staging_dir: str,
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(fn, df, path) for fn, df, path in writes]:
             done.result()
+    counts = {name: int(stats.get.get("n") or 0) for name, stats in seen.items()}
+    log.info("staged in %s: %s", root, ", ".join(f"{name} {n} rows" for name, n in counts.items()))
     spark = result.movie_facts.sparkSession
     return Staged(
         read_parquet(spark, f"{root}/movie_facts", MOVIE_FACTS),
         read_parquet(spark, f"{root}/movie_genres", MOVIE_GENRES),
         read_parquet(spark, f"{root}/cpi", CPI_SERIES),
+        counts,
     )
 
 
@@ -100,3 +106,8 @@ def staged_counts(staged: Staged) -> DataFrame:
 def load_time_of(batch_rows: DataFrame):
     """Default load time of a run: when its extract finished (latest ``extracted_at``)."""
     return batch_rows.agg(F.max("extracted_at").alias("t")).first()["t"]
+
+
+def extract_began(batch_rows: DataFrame):
+    """When a run's extract began (earliest ``extracted_at``); later ratings aren't known to the run."""
+    return batch_rows.agg(F.min("extracted_at").alias("t")).first()["t"]

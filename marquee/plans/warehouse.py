@@ -76,11 +76,12 @@ class LoadRejected(Exception):
 
 @dataclass
 class Staged:
-    """The three staged tables one load consumes."""
+    """The three staged tables one load consumes, with their row counts if they were taken."""
 
     movie_facts: DataFrame
     movie_genres: DataFrame
     cpi: DataFrame
+    counts: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
