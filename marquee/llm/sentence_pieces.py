@@ -31,7 +31,7 @@ from marquee.llm.corpus import bodies
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-MOST_WORDS = 1 << 16
+MOST_WORDS = 1 << 17
 LONGEST_WORD = 100
 
 
@@ -109,12 +109,17 @@ def build(model: PieceModel) -> Tokenizer:
 
 
 class PieceCodec:
-    """Encodes and decodes whole texts; made on the driver, started in each task."""
+    """Encodes and decodes whole texts; made on the driver and started once in each worker process."""
 
     def __init__(self, file: str):
         self.data = Path(file).read_bytes()
 
+    def __getstate__(self) -> dict:
+        return {"data": self.data}
+
     def start(self) -> None:
+        if hasattr(self, "library"):
+            return
         self.model = read_model(self.data)
         self.library = build(self.model)
         self.measure = sentencepiece.SentencePieceProcessor(model_proto=self.data)
@@ -175,7 +180,11 @@ def encode_documents(docs: DataFrame, codec: PieceCodec, batch: int = 256) -> Da
     decode to the text again. Null counts as empty, which has no ids. Repeated
     rows stay repeated; an empty table gives an empty one.
     """
+    # A worker process keeps a broadcast value from task to task, and with it the tokenizers and the known words.
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = shared.value
         codec.start()
         for df in batches:
             for k in range(0, len(df), batch):
