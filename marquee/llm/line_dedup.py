@@ -1,108 +1,144 @@
-"""Repeated passages of several lines, found by the shortest passages that count.
-
-A passage is a run of whole lines with over ``LONG_WORDS`` words. From every line
-the shortest passage that begins there and the shortest one that ends there are
-hashed. Together they cover each longer passage from its first line to its last,
-so a repeated run is found whole, wherever it stands. Of equal passages anywhere
-in the corpus the first stays (smallest id, then position); the others go, once
-their SHA-256 has been compared with its own. Shorter runs, such as headings and
-licence notes, stay.
-
-Everything is a DataFrame operation. Passages are counted by a short hash first,
-so only repeated ones are compared, and the kept one is repeated for every
-``SHARE`` copies, so that one passage in a third of all texts doesn't end in one
-task.
+"""Passages of several lines that stand elsewhere in the corpus, found by content-defined chunks.
+
+A rolling hash over the hashes of two lines in a row marks about every fourth pair.
+From every line one chunk runs forward to the end of the next marked pair, and one
+back to the start of the previous one. A chunk has ``LEAST_BYTES`` or more, and ends
+without a mark once it has ``MOST_BYTES``. Marks depend on the lines inside a chunk
+alone, so equal passages have equal chunks wherever they stand, and these reach from
+the passage's first line to its last.
+
+Each chunk is matched with its first copy in the corpus (smallest id, then line).
+Neighbouring matches with the same text grow together to one passage, which goes if
+its bytes equal those of the earlier text. A passage of ``MOST_BYTES`` or more is
+always found whole, a single line too; a shorter one of several lines if it holds a
+marked pair. Size is measured in bytes, so scripts without spaces count as well.
+
+Everything is a DataFrame operation. The earlier text is repeated for every ``SHARE``
+copies, so that one passage in a third of all texts doesn't end in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.corpus import bodies, let, pinned
 
-LONG_WORDS = 50
+LEAST_BYTES = 80
+MOST_BYTES = 200
 FEW_LINES = 8
 SHARE = 512
 
 
-def passages(text: Column) -> Column:
-    """The shortest passages from and up to each line, as structs of ``start``, ``n`` (lines) and ``hash``.
+def chunks(text: Column) -> Column:
+    """The chunks from and up to each line, as structs of ``start``, ``n`` (lines) and ``hash``."""
+    return let(F.split(text, "\n"), lambda parts: let(F.transform(parts, lambda line: F.xxhash64(line)), lambda hashes: let(
+        F.transform(parts, lambda line, i: F.struct(
+            F.least(F.octet_length(line) + 1, F.lit(MOST_BYTES)).alias("size"),
+            F.coalesce(_marked(F.get(hashes, i), F.get(hashes, i + 1)), F.lit(False)).alias("mark"))),
+        lambda lines: _chunks(hashes, lines))))
 
-    Every line counts as one word at least, so none has over ``LONG_WORDS`` + 1 lines.
-    """
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
-    return let(lines, _shortest)
+
+def _marked(line: Column, following: Column) -> Column:
+    """Whether the rolling hash marks two lines in a row."""
+    return F.shiftleft(line, 1).bitwiseXOR(following).bitwiseAND(F.lit(6)) == 0
 
 
-def _shortest(lines: Column) -> Column:
-    def ahead(i):
-        def part(n):
-            return _reached(F.slice(lines, i + 1, n), 1)
+def _chunks(hashes: Column, lines: Column) -> Column:
+    def chunk(start, n):
+        return F.struct(start.alias("start"), n.alias("n"), F.xxhash64(F.slice(hashes, start + 1, n)).alias("hash"))
 
-        return let(part(FEW_LINES), lambda few: F.when(few["words"] > LONG_WORDS, few).otherwise(part(LONG_WORDS + 1)))
+    def forward(i):
+        return let(_reach(lambda n: F.slice(lines, i + 1, F.lit(n)), False), lambda n: F.when(n > 0, chunk(i, n)))
 
     def back(i):
-        def part(n):
+        def before(n):
             first = F.greatest(i - n + 1, F.lit(0))
-            return _reached(F.reverse(F.slice(lines, first + 1, i - first + 1)), 2)
+            return F.reverse(F.slice(lines, first + 1, i - first + 1))
 
-        return let(part(FEW_LINES), lambda few: F.when(few["words"] > LONG_WORDS, few).otherwise(part(LONG_WORDS + 1)))
-
-    def passage(found, start):
-        return F.when(found["words"] > LONG_WORDS, F.struct(start.alias("start"), found["n"].alias("n"), found["hash"].alias("hash")))
+        return let(_reach(before, True), lambda n: F.when(n > 0, chunk(i - n + 1, n)))
 
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    begun = F.transform(numbers, lambda i: let(ahead(i), lambda found: passage(found, i)))
-    # A single line that is long enough has been taken already.
-    ended = F.transform(numbers, lambda i: F.when(F.get(lines, i)["words"] <= LONG_WORDS, let(
-        back(i), lambda found: passage(found, i - found["n"] + 1))))
-    return F.array_compact(F.concat(begun, ended))
+    return F.array_distinct(F.array_compact(F.concat(F.transform(numbers, forward), F.transform(numbers, back))))
 
 
-def _reached(lines: Column, seed: int) -> Column:
-    """Words, number and hash of the first lines that together have over ``LONG_WORDS`` words, or of all."""
-    none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"), F.lit(seed).cast("long").alias("hash"))
-    return F.aggregate(lines, none, lambda so_far, line: F.when(so_far["words"] > LONG_WORDS, so_far).otherwise(F.struct(
-        (so_far["words"] + line["words"]).alias("words"), (so_far["n"] + 1).alias("n"),
-        F.xxhash64(so_far["hash"], line["hash"]).alias("hash"))))
+def _reach(lines_of, back: bool) -> Column:
+    """How many lines the chunk takes, or 0 if the text ends before the chunk does.
 
+    ``lines_of(n)`` gives the next n lines. Most chunks are short, so few are tried first.
+    """
+    def fold(lines):
+        none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("n"), F.lit(False).alias("mark"), F.lit(False).alias("done"))
 
-def repeated_passages(texts: DataFrame) -> DataFrame:
-    """(doc_id, start, n) of every shortest passage that stands elsewhere before, by its first line and number of lines."""
-    marks = pinned(texts.select("doc_id", F.explode(passages(F.col("text"))).alias("p")).select("doc_id", "p.*"))
-    first = (marks.groupBy("hash", "n").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+        def add(so_far, line):
+            size, pair = so_far["size"] + line["size"], line["mark"] if back else so_far["mark"]
+            done = (size >= MOST_BYTES) | ((size >= LEAST_BYTES) & (so_far["n"] > 0) & pair)
+            return F.when(so_far["done"], so_far).otherwise(F.struct(
+                size.alias("size"), (so_far["n"] + 1).alias("n"), line["mark"].alias("mark"), done.alias("done")))
+
+        return F.aggregate(lines, none, add, lambda end: F.when(end["done"], end["n"]).otherwise(0))
+
+    return let(fold(lines_of(FEW_LINES)), lambda n: F.when(n > 0, n).otherwise(fold(lines_of(MOST_BYTES))))
+
+
+def matches(texts: DataFrame) -> DataFrame:
+    """(doc_id, start, n, other, begin, shares): runs of lines whose chunks stand earlier, from line ``begin`` of text ``other``.
+
+    ``shares`` says over how many tasks the comparison with that text is spread.
+    """
+    marks = pinned(texts.where("doc_id is not null").select("doc_id", F.explode(chunks(F.col("text"))).alias("c")).select("doc_id", "c.*"))
+    first = (marks.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
              .where("copies > 1"))
-    # Passages that overlap the first one in its own text are no copies of it.
-    found = (marks.join(first, ["hash", "n"])
-             .where("first.doc_id <> doc_id or first.start = start or start >= first.start + n")
-             .select("doc_id", "start", "n", "hash", "first", F.ceil(F.col("copies") / SHARE).cast("int").alias("shares")).distinct())
-    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "hash", "first", "shares")).alias("wanted"))
-    digests = pinned(texts.join(wanted, "doc_id").select("doc_id", let(F.split("text", "\n"), lambda lines: F.transform(
-        "wanted", lambda w: F.struct(w.alias("w"), F.unhex(F.sha2(F.array_join(
-            F.slice(lines, w["start"] + 1, w["n"]), "\n"), 256)).alias("digest")))).alias("all"))
-        .select("doc_id", F.explode("all").alias("x")).select("doc_id", "x.w.*", "x.digest")
-        .withColumn("own", F.expr("first.doc_id = doc_id and first.start = start")))
-    kept = (digests.where("own").select("hash", "n", "first", F.col("digest").alias("kept"),
-                                        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-            .dropDuplicates(["hash", "n", "first", "share"]))
-    copies = digests.where("not own").withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), "shares").cast("int"))
-    return copies.join(kept, ["hash", "n", "first", "share"]).where("digest = kept").select("doc_id", "start", "n")
+    # A chunk that overlaps its first copy in the same text is no copy of it.
+    found = (marks.join(first, "hash").where("first.doc_id <> doc_id or start >= first.start + n")
+             .select("doc_id", "start", (F.col("start") + F.col("n")).alias("end"), F.col("first.doc_id").alias("other"),
+                     (F.col("start") - F.col("first.start")).alias("shift"), F.ceil(F.col("copies") / SHARE).cast("int").alias("shares"))
+             .repartition("doc_id"))
+    # Chunks with the same shift against the same text belong together if they touch.
+    along = Window.partitionBy("doc_id", "other", "shift").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("fresh", F.when(F.col("start") <= reached, 0).otherwise(1))
+            .withColumn("run", F.sum("fresh").over(along))
+            .groupBy("doc_id", "other", "shift", "run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("shares").alias("shares"))
+            .select("doc_id", "start", (F.col("end") - F.col("start")).alias("n"), "other",
+                    (F.col("start") - F.col("shift")).alias("begin"), "shares"))
+
+
+def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (doc_id, start, n and more) with the passage there and ``version``, the hash of the whole text."""
+    more = [c for c in places.columns if c != "doc_id"]
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*more)).alias("wanted"))
+    found = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w.alias("w"), F.array_join(F.slice(lines, w["start"] + 1, w["n"]), "\n").alias("passage"))))
+    return (texts.join(wanted, "doc_id").select("doc_id", F.xxhash64("text").alias("version"), F.explode(found).alias("x"))
+            .select("doc_id", "version", "x.w.*", "x.passage"))
+
+
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """(doc_id, version, start, n) of every passage that stands earlier, byte for byte."""
+    runs = pinned(matches(texts))
+    earlier = (_passages(texts, runs.select(F.col("other").alias("doc_id"), F.col("begin").alias("start"), "n", "shares").distinct())
+               .select(F.col("doc_id").alias("other"), F.col("start").alias("begin"), "n", "shares", F.col("passage").alias("earlier"),
+                       F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")))
+    copies = _passages(texts, runs).withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), "shares").cast("int"))
+    return (copies.join(earlier, ["other", "begin", "n", "shares", "share"]).where("passage = earlier")
+            .select("doc_id", "version", "start", "n"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text without repeated passages, and removed, the number of lines taken out.
+    """One row per row of ``docs``: doc_id, text without repeated passages, and removed, the number of lines taken out.
 
     Null counts as empty. A text that consists of repeated passages alone becomes
-    empty. Repeated rows count as one document and keep the same passages.
+    empty. Rows that share an id count as one document: they don't lose what only
+    the other has, and equal ones keep the same passages. Rows without an id stay whole.
     """
     texts = bodies(docs)
-    gone = (repeated_passages(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("p"))
-            .select("doc_id", F.array_distinct(F.flatten(F.transform("p", lambda p: F.sequence(
+    gone = (repeated_passages(texts).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("p"))
+            .select("doc_id", "version", F.array_distinct(F.flatten(F.transform("p", lambda p: F.sequence(
                 p["start"], p["start"] + p["n"] - 1)))).alias("gone")))
     left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)), "\n"))
-    return texts.join(gone, "doc_id", "left").select(
+    return texts.withColumn("version", F.xxhash64("text")).join(gone, ["doc_id", "version"], "left").select(
         "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed"))

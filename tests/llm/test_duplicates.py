@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -132,4 +133,53 @@ def test_short_repeated_passages_go_whole(spark):
     same = "\n".join(["again and again"] * 100)
     rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, [*texts, same])).collect()}
     assert [rows[k] for k in range(len(texts))] == left
-    assert rows[len(texts)] == "\n".join(["again and again"] * 17)
+    lines = rows[len(texts)].split("\n")
+    assert set(lines) == {"again and again"} and len(lines) * 16 < line_dedup.MOST_BYTES + 32
+
+
+def without_repeats(texts):
+    """What must go and what may go, by comparing every run of lines with all lines before it."""
+    places, must, may = {}, set(), set()
+    lines = [(t or "").split("\n") for t in texts]
+    for d, own in enumerate(lines):
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = tuple(own[a:b])
+                size = sum(len(line.encode()) + 1 for line in run)
+                earlier = places.setdefault(run, (d, a))
+                if earlier[0] == d and earlier[1] + len(run) > a:
+                    continue
+                if size >= line_dedup.MOST_BYTES:
+                    must |= {(d, k) for k in range(a, b)}
+                if size >= line_dedup.LEAST_BYTES and (len(run) > 1 or size >= line_dedup.MOST_BYTES):
+                    may |= {(d, k) for k in range(a, b)}
+    return lines, must, may
+
+
+def test_removed_lines_match_comparing_every_run(spark):
+    rng = random.Random(4)
+    signs = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randrange(5, 40))) for _ in range(40)]
+    pool = [words(k, rng.randrange(1, 12)) for k in range(60)] + signs + ["", "}", words(3, 70)]
+    passages = [rng.sample(pool, rng.randrange(2, 14)) for _ in range(12)]
+    texts = [None, ""]
+    for k in range(60):
+        parts = [line for _ in range(3) for line in (*rng.choice(passages), f"own line {k} {rng.random()}")]
+        texts.append("\n".join(parts[rng.randrange(4):]))
+    lines, must, may = without_repeats(texts)
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    short = 0
+    for d, own in enumerate(lines):
+        sure = [line for k, line in enumerate(own) if (d, k) not in may]
+        most = [line for k, line in enumerate(own) if (d, k) not in must]
+        left = rows[d].text.split("\n") if rows[d].removed < len(own) else []
+        assert len(own) - len(left) == rows[d].removed and len(sure) <= len(left) <= len(most)
+        assert not Counter(sure) - Counter(left) and not Counter(left) - Counter(most)
+        short += len(most) - len(left)
+    assert short and len(must) > 500
+
+
+def test_rows_that_share_an_id_keep_what_only_they_have(spark):
+    passage = "\n".join(words(k, 12) for k in range(6))
+    rows = [(1, passage), (2, f"{passage}\nend"), (2, "\n".join(words(50 + k, 12) for k in range(7))), (None, passage)]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(0, passage), (1, passage), (2, "end"), rows[2]])
