@@ -40,6 +40,20 @@ def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has an id of its own."""
+    return docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, doc): a number for each row, rising with its id, and the row as it was.
+
+    Rows that share an id, or have none, can be told apart by it.
+    """
+    return pinned(docs.orderBy("doc_id").select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(
+        *[F.col(f"`{c}`") for c in docs.columns]).alias("doc")))
+
+
 def word_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """The words between ASCII white space, about ``size`` bytes of text at a time.
 

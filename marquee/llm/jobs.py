@@ -89,7 +89,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is a good one, learned from four fifths of the labelled ones."""
     docs, held = _table(spark, folder, "documents"), _remainder(5) == 0
     labels = _table(spark, folder, "labels").where(~held).select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.join(labels, "doc_id"))
+    model = quality.fit(docs.drop("label").join(labels, "doc_id"))
     return quality.score_quality(docs, model, threshold=0.3).select("doc_id", held.alias("held_out"), "score", "predicted")
 
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import bodies, pinned, small
+from marquee.llm.corpus import bodies, has_own_ids, numbered, pinned, small
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "term")
@@ -203,8 +203,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def sanitised(docs: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind in brackets, and n_chars to match.
 
-    Null texts stay null and further columns stay as they are.
+    Null texts stay null and further columns stay as they are. Each row's spans are
+    its own, also where rows share an id or have none.
     """
+    if not has_own_ids(docs):
+        names = [F.col("text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns]
+        return _with_length(_replaced(numbered(docs)).select(names))
+    return _with_length(_replaced(docs))
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, if there is such a column, set to the text's length."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+
+
+def _replaced(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def replaced(texts: pd.Series, spans: pd.Series) -> pd.Series:
         rows = []
@@ -222,5 +237,4 @@ def sanitised(docs: DataFrame) -> DataFrame:
     both = docs.alias("d").join(spans.withColumnRenamed("doc_id", "span_id").alias("s"), F.col("d.doc_id") == F.col("span_id"), "left")
     text = F.when(F.col("s.spans").isNotNull() & F.col("d.text").isNotNull(),
                   replaced(F.coalesce("d.text", F.lit("")), F.coalesce("s.spans", F.array().cast(f"array<{SPAN}>")))).otherwise(F.col("d.text"))
-    result = both.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in names])
-    return result.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))) if "n_chars" in names else result
+    return both.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in names])
