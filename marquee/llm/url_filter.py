@@ -34,25 +34,46 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def usual_address(url: Column) -> Column:
+    """Where sites commonly redirect to: https, without ``www.``, fragment, tracking parameters and a slash at the end."""
+    bare = F.regexp_replace(F.regexp_replace(url, TRACKING, ""), r"#.*$", "")
+    bare = F.regexp_replace(F.regexp_replace(bare, r"[?&]$", ""), r"/$", "")
+    return F.regexp_replace(bare, r"^(?i:https?)://(?:www\.)?", "https://")
+
+
+def whole_address(link: Column, url: Column) -> Column:
+    """``link`` as it stands in the page at ``url``, made absolute; null if it is empty or names no page."""
+    root, page = F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0), F.regexp_extract(url, r"^[^?#]*", 0)
+    folder = F.when(page == root, F.concat(root, F.lit("/"))).otherwise(F.regexp_extract(page, r"^.*/", 0))
+    # Steps such as ``../`` stand in front of a relative link; those beyond the root lead nowhere.
+    up = F.size(F.regexp_extract_all(F.regexp_extract(link, r"^(?:\.\.?/)+", 0), F.lit(r"\.\./"), F.lit(0)))
+    parts = F.split(F.substring(folder, F.length(root) + 2, F.length(folder)), "/")
+    above = F.array_join(F.concat(F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1 - up, F.lit(0))), F.array(F.lit(""))), "/")
+    return (F.when((link == "") | link.startswith("#"), None)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(url, "^[^:]*:", 0), link))
+            .when(link.startswith("/"), F.concat(root, link)).when(link.startswith("?"), F.concat(page, link))
+            .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(F.contains(link, F.lit("://")), link))
+            .otherwise(F.concat(root, F.lit("/"), above, F.regexp_replace(link, r"^(?:\.\.?/)+", ""))))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges (source, target) between the URLs of raw pages (url, html).
 
-    They are the page's canonical link, its refresh redirect, and the redirect that
-    sites commonly answer with: to https, without ``www.``, fragment or tracking
-    parameters, and without a slash at the end.
+    They are the page's canonical link, its refresh redirect, and the usual
+    redirect of the page and of both targets.
     """
     html = F.coalesce("html", F.lit(""))
-    link = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    root = F.regexp_extract("url", r"^[^:]*://[^/?#]*", 0)
-    whole = [F.when(x.startswith("//"), F.concat(F.regexp_extract("url", "^[^:]*:", 0), x))
-             .when(x.startswith("/"), F.concat(root, x)).when(F.contains(x, F.lit("://")), x) for x in (link, refresh)]
-    usual = F.regexp_replace(F.regexp_replace("url", TRACKING, ""), r"#.*$", "")
-    usual = F.regexp_replace(F.regexp_replace(usual, r"[?&]$", ""), r"/$", "")
-    usual = F.regexp_replace(usual, r"^(?i:https?)://(?:www\.)?", "https://")
-    return (pages.where(F.contains("url", F.lit("://")))
-            .select(F.col("url").alias("source"), F.explode(F.array(*whole, usual)).alias("target"))
-            .where("target is not null and source <> target").distinct())
+    found = [F.regexp_extract(html, pattern, 1) for pattern in (
+        r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""",
+        r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""")]
+    named = (pages.where(F.contains("url", F.lit("://")))
+             .select("url", F.explode(F.array(*found, F.col("url"))).alias("link")).where("link <> ''")
+             .select("url", whole_address(F.replace("link", F.lit("&amp;"), F.lit("&")), F.col("url")).alias("link"), F.col("link").alias("raw"))
+             .select("url", F.when(F.col("raw") == F.col("url"), F.col("url")).otherwise(F.col("link")).alias("link")))
+    return (named.where("link is not null").select(F.explode(F.array(
+        F.struct(F.col("url").alias("source"), F.col("link").alias("target")),
+        F.struct(F.col("link").alias("source"), usual_address(F.col("link")).alias("target")))).alias("edge"))
+        .select("edge.*").where("source <> target").distinct())
 
 
 def own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -61,7 +61,24 @@ def test_links_of_a_page(spark):
                                   "url string, html string")
     found = {(r.source[:14], r.target) for r in url_filter.page_links(pages).collect()}
     assert found == {("http://www.a.c", "http://www.a.com/main"), ("http://www.a.c", "https://new.com/p"),
-                     ("http://www.a.c", "https://a.com/x"), ("http://b.com/1", "https://b.com/1?page=2")}
+                     ("http://www.a.c", "https://a.com/x"), ("http://www.a.c", "https://a.com/main"),
+                     ("http://b.com/1", "https://b.com/1?page=2")}
+
+
+def test_links_resolve_like_a_browser_does(spark):
+    from urllib.parse import urldefrag, urljoin
+    bases = ["http://a.com", "http://a.com/", "https://a.com/x/y/z?q=1/2#f", "https://a.com/x/y/"]
+    links = ["y.html", "./y", "../up?a=/b", "../../../far/", "/top", "//b.org/c", "?page=2", "https://c.net/d", "b/c?u=http", "#top", "mailto:me"]
+    pairs = [(b, x) for b in bases for x in links]
+    rows = spark.createDataFrame(pairs, "base string, link string").select(
+        "*", url_filter.whole_address(F.col("link"), F.col("base")).alias("whole")).collect()
+    for r in rows:
+        assert r.whole == (None if r.link in ("#top", "mailto:me") else urljoin(urldefrag(r.base)[0], r.link)), r
+    html = '<link rel="canonical" href="y?a=1&amp;b=2">'
+    pages = spark.createDataFrame([("http://www.a.com/x/", html)], "url string, html string")
+    assert {tuple(r) for r in url_filter.page_links(pages).collect()} == {
+        ("http://www.a.com/x/", "http://www.a.com/x/y?a=1&b=2"), ("http://www.a.com/x/y?a=1&b=2", "https://a.com/x/y?a=1&b=2"),
+        ("http://www.a.com/x/", "https://a.com/x")}
 
 
 # Addresses and numbers made up for the tests; the card number is a well-known example.
