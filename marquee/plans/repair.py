@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators.quality import movie_breaches
 from marquee.operators.relational import resolve_bridge_keys
 from marquee.plans.warehouse import FACTS, MOVIE_ATTRIBUTES, Staged, Warehouse, WarehouseState, load_batch
-from marquee.schemas import MOVIE_FACTS, WAREHOUSE_TABLES
+from marquee.schemas import MOVIE_FACTS
 
 
 def load_with_quarantine(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: datetime) -> tuple[WarehouseState, DataFrame]:
@@ -49,7 +49,7 @@ def take_out(warehouse: Warehouse, batch_id: str) -> WarehouseState:
         nxt.fact_batches.pop(batch_id, None)
         nxt.marks.pop(batch_id, None)
         for name, rows in _as_brought(nxt).items():
-            nxt.tables[name] = warehouse.write_table(rows, WAREHOUSE_TABLES[name], nxt.version)
+            nxt.tables[name] = warehouse.write_dimension(rows, name, nxt.version)
         return nxt
 
     return warehouse.change(plan)

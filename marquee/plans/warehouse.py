@@ -2,7 +2,8 @@
 
 Layout under a warehouse location::
 
-    tables/<table>/v<version>-<id>/                    dimensions and bridge, rewritten per load
+    tables/<table>/v<version>-<id>/                    small dimensions, rewritten per load, and new genre links
+    tables/dim_movie/v<version>-<id>/ids=<range>/      the movies of each range of ids that a load touched
     tables/fact_movie_performance/load_batch_id=<b>/v<version>-<id>/   one folder per batch
     tables/<delivery table>/load_batch_id=<b>/v<version>-<id>/         what a run brought
     manifests/v<version>.json                          the folders of a state
@@ -17,8 +18,11 @@ data being read.
 
 Facts are partitioned by batch: a load writes only its own batch's folder and the
 manifest keeps referring to every other batch's folder, so a daily load costs one
-batch, not the whole fact history. The manifest also records each table's row
-count and largest key, so new keys start without a scan of the table.
+batch, not the whole fact history. Movies lie in ranges of their ids, of which a
+load reads, checks and rewrites only those that its movies fall into, and new
+links between movies and genres are added beside the earlier ones. The manifest
+also records each part's row count and largest key, so new keys start without a
+scan of the table.
 
 The warehouse also keeps what each run delivered: its movies with their genres,
 its price index, and the movies set aside. With that, a run that is loaded late
@@ -48,13 +52,17 @@ from marquee.operators.merge import insert_if_absent, upsert
 from marquee.operators.quality import VIOLATION_COLUMNS, constraint_violations, table_violations
 from marquee.operators.relational import resolve_bridge_keys, resolve_fact_keys
 from marquee.operators.timeseries import period_change
-from marquee.schemas import DELIVERIES, FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
+from marquee.schemas import DELIVERIES, DIM_MOVIE, FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
 from marquee.sources.commit_files import CommitFolder
 
 FACTS = FACT_MOVIE_PERFORMANCE.name
 DIMENSIONS = [n for n in WAREHOUSE_TABLES if n != FACTS]
 KEYS = {"dim_date": "date_key", "dim_cpi": "cpi_key", "dim_genre": "genre_key",
         "dim_movie": "movie_key", "dim_movie_genre": None, FACTS: "fact_key"}
+# So many consecutive ids make a range of movies, which therefore has no more rows than this.
+IDS_PER_RANGE = 100_000
+# When more loads than this have added links, the links are written anew as one part.
+MOST_LINK_PARTS = 30
 MOVIE_ATTRIBUTES = ["title", "original_language", "runtime_minutes", "release_date",
                     "budget_usd", "revenue_usd", "popularity_score"]
 
@@ -86,7 +94,7 @@ class Staged:
 
 @dataclass
 class Entry:
-    """Where a table, or one batch of it, lies."""
+    """Where a part of a table lies."""
 
     path: str
     row_count: int = 0
@@ -97,14 +105,16 @@ class Entry:
 class WarehouseState:
     """One committed (or empty) version of the warehouse.
 
-    ``deliveries`` has, for each applied run, what it brought by table name.
+    ``tables`` has the parts of each dimension and of the bridge; those of
+    ``dim_movie`` are named for their range of ids. ``deliveries`` has, for each
+    applied run, what it brought by table name.
     ``marks`` has the marks under which runs were loaded, if any were given.
     """
 
     spark: SparkSession
     location: str
     version: int = 0
-    tables: dict[str, Entry] = field(default_factory=dict)
+    tables: dict[str, dict[str, Entry]] = field(default_factory=dict)
     fact_batches: dict[str, Entry] = field(default_factory=dict)
     deliveries: dict[str, dict[str, Entry]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
@@ -140,38 +150,29 @@ class WarehouseState:
         def entries(rows: dict) -> dict[str, Entry]:
             return {k: Entry(**e) for k, e in rows.items()}
 
-        return cls(spark, location, found["version"], entries(found["tables"]), entries(found["fact_batches"]),
+        return cls(spark, location, found["version"], {n: entries(parts) for n, parts in found["tables"].items()}, entries(found["fact_batches"]),
                    {b: entries(rows) for b, rows in found["deliveries"].items()}, found["marks"])
 
-    def table(self, name: str) -> DataFrame:
-        spec = WAREHOUSE_TABLES[name]
-        if name == FACTS:
-            paths = [e.path for e in self.fact_batches.values()]
-        else:
-            entry = self.tables.get(name)
-            paths = [entry.path] if entry and entry.path else []
+    def parts(self, name: str) -> dict[str, Entry]:
+        """Where the table lies, by batch for facts."""
+        return self.fact_batches if name == FACTS else self.tables.get(name, {})
+
+    def table(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table, or only those of its ``parts`` that exist."""
+        spec, found = WAREHOUSE_TABLES[name], self.parts(name)
+        paths = [found[p].path for p in (found if parts is None else parts) if p in found]
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(*paths)
 
     def facts_of(self, batch_id: str) -> DataFrame:
-        entry = self.fact_batches.get(batch_id)
-        spec = FACT_MOVIE_PERFORMANCE
-        if entry is None:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(entry.path)
+        return self.table(FACTS, [batch_id])
 
     def max_key(self, name: str) -> int:
-        if name == FACTS:
-            return max([e.max_key for e in self.fact_batches.values()], default=0)
-        entry = self.tables.get(name)
-        return entry.max_key if entry else 0
+        return max([e.max_key for e in self.parts(name).values()], default=0)
 
     def row_count(self, name: str) -> int:
-        if name == FACTS:
-            return sum(e.row_count for e in self.fact_batches.values())
-        entry = self.tables.get(name)
-        return entry.row_count if entry else 0
+        return sum(e.row_count for e in self.parts(name).values())
 
     def row_counts(self) -> DataFrame:
         """One row per warehouse table with its row count (from the manifest, no scan)."""
@@ -224,6 +225,17 @@ class Warehouse:
         got = stats.get
         return Entry(path, int(got.get("n") or 0), int(got.get("k") or 0) if key is not None else 0)
 
+    def write_dimension(self, df: DataFrame, name: str, version: int) -> dict[str, Entry]:
+        """Write rows of a dimension or of the bridge to a new folder; returns its parts."""
+        if name != DIM_MOVIE.name:
+            entry = self.write_table(df, WAREHOUSE_TABLES[name], version)
+            return {entry.path.rsplit("/", 1)[-1]: entry}
+        path = self._folder(name, version)
+        narrow(df, DIM_MOVIE).withColumn("ids", id_range()).hint("rebalance", "ids").write.mode("errorifexists").partitionBy("ids").parquet(path)
+        written = self.spark.read.schema(T.StructType([*DIM_MOVIE.schema.fields, T.StructField("ids", T.StringType())])).parquet(path)
+        sizes = written.groupBy("ids").agg(F.count("*"), F.max(KEYS[name])).collect()
+        return {ids: Entry(f"{path}/ids={ids}", n, key) for ids, n, key in sizes}
+
     def commit(self, state: WarehouseState) -> WarehouseState:
         """Create the manifest of ``state``; this is the commit point.
 
@@ -254,11 +266,15 @@ class Warehouse:
         current = self.state()
         nxt = WarehouseState(self.spark, self.location, current.version + 1)
         for name in DIMENSIONS:
-            spec = WAREHOUSE_TABLES[name]
-            nxt.tables[name] = self.write_table(self.spark.createDataFrame([], spec.schema), spec, nxt.version)
+            nxt.tables[name] = self.write_dimension(self.spark.createDataFrame([], WAREHOUSE_TABLES[name].schema), name, nxt.version)
         return self.commit(nxt)
 
 
+def id_range() -> F.Column:
+    """The name of the range that a movie's id falls into."""
+    return F.expr(f"movie_id div {IDS_PER_RANGE}").cast("string")
+
+
 def narrow(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast every column to the declared type (decimals that do not fit become NULL)."""
     cols = []
@@ -274,7 +290,11 @@ def narrow(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 @dataclass
 class WouldBe:
-    """The next state of every table before it is checked and written (decimals still wide)."""
+    """What a load writes, before it is checked (decimals still wide).
+
+    That is all rows of the small dimensions, the movies of every range of ids
+    that the load touches, the new links and the new facts.
+    """
 
     dimensions: dict[str, DataFrame]
     new_facts: DataFrame
@@ -311,7 +331,7 @@ LOAD_WORKERS = 4
 
 
 def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: datetime) -> WouldBe:
-    """Next state after loading ``staged`` as ``batch_id``: months, index, genres, movies, bridge, facts.
+    """What loading ``staged`` as ``batch_id`` writes: months, index, genres, movies, new links, facts.
 
     Each table is checkpointed once computed. The four dimensions do not
     depend on each other and are built as concurrent jobs; the bridge and
@@ -338,7 +358,9 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
 
     def dim_movie():
         movies = unless_later(conform_movies(staged.movie_facts, wide=True), "delivered_movies", "movie_id")
-        return upsert(state.table("dim_movie"), movies, ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
+        ids = staged.movie_facts.select("movie_id").union(staged.movie_genres.select("movie_id"))
+        touched = [r[0] for r in ids.select(id_range()).distinct().collect()]
+        return upsert(state.table("dim_movie", touched), movies, ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
                       load_time=load_time, start=state.max_key("dim_movie")).checkpoint()
 
     with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
@@ -348,7 +370,7 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
 
         def bridge():
             pairs = resolve_bridge_keys(staged.movie_genres, dims["dim_movie"], dims["dim_genre"])
-            return insert_if_absent(state.table("dim_movie_genre"), pairs, ["movie_key", "genre_key"]).checkpoint()
+            return pairs.join(state.table("dim_movie_genre"), ["movie_key", "genre_key"], "left_anti").checkpoint()
 
         def facts():
             rows = resolve_fact_keys(staged.movie_facts, dims["dim_movie"], dims["dim_date"], dims["dim_cpi"],
@@ -365,9 +387,9 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
 def would_be_violations(would_be: WouldBe) -> DataFrame:
     """Constraint breaches of a would-be state.
 
-    Dimensions and bridge are checked whole. Of the facts only the new
-    batch is checked: earlier batches passed when they were loaded, their
-    keys stay below the new ones, and dimensions never lose keys.
+    Only what the load writes is checked. The rest passed when it was loaded and
+    can't clash with it: a movie's id occurs in its own range only, new keys are
+    larger than all earlier ones, and dimensions never lose keys.
     """
     tables = {**would_be.dimensions, FACTS: would_be.new_facts}
     return constraint_violations(tables, WAREHOUSE_TABLES).select(*VIOLATION_COLUMNS)
@@ -415,13 +437,17 @@ def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: d
             brought["quarantined_movies"] = set_aside
         # The tables are written to new folders as concurrent jobs; the manifest commit follows them all.
         with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
-            written = {name: pool.submit(warehouse.write_table, df, WAREHOUSE_TABLES[name], nxt.version)
+            written = {name: pool.submit(warehouse.write_dimension, df, name, nxt.version)
                        for name, df in would_be.dimensions.items()}
             facts_written = pool.submit(warehouse.write_table, would_be.new_facts, FACT_MOVIE_PERFORMANCE, nxt.version, batch_id)
             delivered = {name: pool.submit(warehouse.write_delivery, df, name, nxt.version, batch_id) for name, df in brought.items()}
-            nxt.tables |= {name: f.result() for name, f in written.items()}
+            parts = {name: f.result() for name, f in written.items()}
             nxt.deliveries[batch_id] = {name: f.result() for name, f in delivered.items()}
             facts_entry = facts_written.result()
+        links = {p: e for p, e in (current.parts("dim_movie_genre") | parts["dim_movie_genre"]).items() if e.row_count > 0}
+        nxt.tables |= parts | {"dim_movie": current.parts("dim_movie") | parts["dim_movie"], "dim_movie_genre": links}
+        if len(links) > MOST_LINK_PARTS:
+            nxt.tables["dim_movie_genre"] = warehouse.write_dimension(nxt.table("dim_movie_genre"), "dim_movie_genre", nxt.version)
         nxt.fact_batches.pop(batch_id, None)
         if facts_entry.row_count > 0:
             nxt.fact_batches[batch_id] = facts_entry

@@ -4,8 +4,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.quality import constraint_violations
+from marquee.plans import warehouse
 from marquee.plans.warehouse import FACTS, CommitConflict, LoadRejected, Staged, Warehouse, WarehouseState, load_batch
-from marquee.schemas import CPI_SERIES, MOVIE_FACTS, MOVIE_GENRES
+from marquee.schemas import CPI_SERIES, MOVIE_FACTS, MOVIE_GENRES, WAREHOUSE_TABLES
 
 T1 = datetime(2024, 3, 1, 2, 0)
 T2 = datetime(2024, 3, 2, 2, 0)
@@ -122,6 +124,23 @@ def test_late_run_keeps_values_of_later_runs(spark, scratch):
     assert state.row_count("dim_movie_genre") == 2
 
 
+def test_load_writes_only_the_ranges_and_links_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_LINK_PARTS", 2)
+    wh, width = Warehouse(spark, f"{scratch}/wh"), warehouse.IDS_PER_RANGE
+    first = load_batch(wh, _staged(spark, [1, width, 5 * width], [(1, "War"), (width, "War")]), "A", T1)
+    assert {ids: e.row_count for ids, e in first.tables["dim_movie"].items()} == {"0": 1, "1": 1, "5": 1}
+    second = load_batch(wh, _staged(spark, [width, width + 1], [(width, "War"), (width, "Noir")], revenue=7000), "B", T2)
+    changed = {ids for ids, e in second.tables["dim_movie"].items() if first.tables["dim_movie"].get(ids) != e}
+    assert changed == {"1"} and second.tables["dim_movie"]["1"].row_count == 2
+    assert sorted(e.row_count for e in second.tables["dim_movie_genre"].values()) == [1, 2]
+    assert {r["movie_id"]: int(r["revenue_usd"]) for r in second.table("dim_movie").collect()} == {
+        1: 5000, width: 7000, width + 1: 7000, 5 * width: 5000}
+    third = load_batch(wh, _staged(spark, [1], [(1, "Noir")]), "C", T2)
+    assert [e.row_count for e in third.tables["dim_movie_genre"].values()] == [4]
+    assert len({r["movie_key"] for r in third.table("dim_movie").collect()}) == 4
+    assert not constraint_violations(third.all_tables(), WAREHOUSE_TABLES).collect()
+
+
 def test_check_log_refuses_a_status_that_is_too_long(spark, scratch):
     import pytest
 
