@@ -9,8 +9,8 @@ Sinks are exactly-once. Aggregates run in ``update`` mode and each
 micro-batch's changed rows go to their own ``batch=<id>`` folder, written
 with overwrite, so a replayed micro-batch rewrites the same folder instead
 of adding rows; the current table is, per key, the row of the greatest
-batch id. The deduplicated feed uses Spark's Parquet file sink, whose
-commit log already gives exactly-once appends.
+batch id. The deduplicated feed keeps the new rows of each micro-batch in the
+same way.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from marquee.sources.parquet_io import read_or_empty
 
 # Ratings may arrive this long after their rated_at and must still count.
 RATING_LATENESS = "41 days"
-# Repeated deliveries arrive within an hour of the first.
-REPEATS_WITHIN = "2 hours"
 DEDUP_KEYS = ("movie_id", "user_id", "rating", "rated_at")
 
 
@@ -84,6 +82,7 @@ def _run(query: StreamingQuery, timeout_s: int | None) -> StreamingQuery:
 
 SUMMARY = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("avg_rating", T.DoubleType()),
                         T.StructField("rating_count", T.LongType())])
+DEDUPED = T.StructType([*RATINGS.fields, T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())])
 DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()),
                       T.StructField("n_rated", T.LongType()), T.StructField("avg_rating", T.DoubleType())])
 
@@ -128,24 +127,30 @@ def daily_ratings_table(spark: SparkSession, sink: str) -> DataFrame:
     return latest_rows(spark, sink, ["day"], DAILY)
 
 
-def dedup_ratings_stream(ratings: DataFrame, sink: str, checkpoint: str, repeats_within: str = REPEATS_WITHIN,
-                         timeout_s: int | None = None) -> StreamingQuery:
+def dedup_ratings_stream(ratings: DataFrame, sink: str, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
     """Append each distinct rating once; repeats (equal in every column, NULLs equal) are dropped.
 
-    The watermark follows the time of arrival, so no first copy is too late,
-    however old its ``rated_at`` is. A key's state lives for ``repeats_within``
-    after its arrival; repeats come within an hour.
+    A repeat has the same ``rated_at`` as the first copy. Each micro-batch is
+    therefore compared with the stored ratings of its own months only, and no
+    repeat gets through and no first copy is dropped, however long the stream was
+    stopped or a rating was on its way.
     """
-    deduped = (ratings.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", repeats_within)
-                      .dropDuplicatesWithinWatermark(list(DEDUP_KEYS)).drop("_arrived"))
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-                    .option("path", sink).option("checkpointLocation", checkpoint)
+    month = F.coalesce(F.date_format(utc_day(F.col("rated_at")), "yyyy-MM"), F.lit("none"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in batch.select(month).distinct().collect()]
+        stored = (read_or_empty(batch.sparkSession, sink, DEDUPED)
+                  .where((F.col("batch") < batch_id) & F.col("month").isin(touched)))
+        new = batch.select(*DEDUP_KEYS).subtract(stored.select(*DEDUP_KEYS)).withColumn("month", month)
+        new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{sink}/batch={batch_id}")
+
+    query = (ratings.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
                     .trigger(availableNow=True).start())
     return _run(query, timeout_s)
 
 
 def dedup_ratings_table(spark: SparkSession, sink: str) -> DataFrame:
-    return read_or_empty(spark, sink, RATINGS)
+    return read_or_empty(spark, sink, DEDUPED).select(*DEDUP_KEYS)
 
 
 RESTATED = T.StructType([T.StructField("rated_day", T.DateType()), T.StructField("as_of", T.DateType()), T.StructField("n_rows", T.LongType()),
@@ -199,8 +204,7 @@ def top_movies_stream(ratings: DataFrame, work: str, checkpoint: str, size: int
         rows = (batch.where("movie_id is not null and rating is not null and rated_at is not null").select(*DEDUP_KEYS).distinct()
                 .withColumn("month", F.date_format(day, "yyyy-MM")).hint("rebalance", "month"))
         rows.write.mode("overwrite").partitionBy("month").parquet(f"{work}/ratings/batch={batch_id}")
-        schema = T.StructType([*RATINGS.fields, T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())])
-        kept = read_or_empty(spark, f"{work}/ratings", schema)
+        kept = read_or_empty(spark, f"{work}/ratings", DEDUPED)
         touched = [r["month"] for r in kept.where(F.col("batch") == batch_id).select("month").distinct().collect()]
         place = Window.partitionBy("day").orderBy(F.desc("n_ratings"), "movie_id")
         charts = (kept.where(F.col("month").isin(touched)).select(*DEDUP_KEYS).distinct()

@@ -124,3 +124,17 @@ def test_run_in_two_files_is_applied_whole_and_in_order(spark, scratch):
         feeds.catalog_upsert_stream(stream, lambda df, unit: seen.append((unit, sorted(r["movie_id"] for r in df.collect()))),
                                     f"{scratch}/landed", f"{scratch}/ckpt", timeout_s=300)
     assert seen == [("r1", [1]), ("r2", [5]), ("r1", [1, 2]), ("r2", [5])]
+
+
+def test_repeats_after_a_stop_and_replayed_files_add_nothing(spark, scratch):
+    landing, sink = f"{scratch}/landing", f"{scratch}/sink"
+    rows = [*_rows(20, 0), (None, None, None, datetime(2024, 1, 1)), (1, 1, None, None)]
+    _land(spark, landing, [rows])
+    feeds.dedup_ratings_stream(_stream(spark, landing), sink, f"{scratch}/ckpt", timeout_s=300)
+    _land(spark, landing, [_rows(5, 40), rows], first=1)
+    feeds.dedup_ratings_stream(_stream(spark, landing), sink, f"{scratch}/ckpt", timeout_s=300)
+    stored = sorted(map(str, feeds.dedup_ratings_table(spark, sink).collect()))
+    assert len(stored) == len(set(stored)) == 27
+    # With a new checkpoint the same micro-batches are applied again, as after a crash before they were committed.
+    feeds.dedup_ratings_stream(_stream(spark, landing), sink, f"{scratch}/new-ckpt", timeout_s=300)
+    assert sorted(map(str, feeds.dedup_ratings_table(spark, sink).collect())) == stored
