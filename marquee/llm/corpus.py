@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.plans.workspace import checkpoint_root
 
 BLOCK_BYTES = 1 << 20
+GROUP_ROWS = 1 << 16
 
 
 def bodies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,6 +41,22 @@ def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined on ``key`` with their ``groups``, which are pinned and have the number of their rows as ``size``.
+
+    One group may hold a third of all rows. Its rows are dealt by the hash of
+    ``spread_by`` to one task for every ``GROUP_ROWS`` of them. Among as many rows
+    there is at most one such group, so the list of these is short and is broadcast.
+    """
+    keys = [key] if isinstance(key, str) else key
+    shares = F.ceil(F.col("size") / GROUP_ROWS).cast("int")
+    large = groups.where(F.col("size") > GROUP_ROWS).select(*keys, shares.alias("_shares"))
+    share = F.pmod(F.xxhash64(spread_by), F.coalesce("_shares", F.lit(1))).cast("int")
+    return (rows.join(F.broadcast(large), keys, "left").withColumn("_share", share)
+            .join(groups.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))), [*keys, "_share"], how)
+            .drop("_share", "_shares"))
+
+
 def has_own_ids(docs: DataFrame) -> bool:
     """Whether every row has an id of its own."""
     return docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()

@@ -10,7 +10,8 @@ fingerprints cost time but never a wrong result.
 
 Copies of one text may be a third of all rows. Groups are found by a
 pre-aggregated count, and the text to compare with is repeated once for every
-``SHARE`` copies, so that no task gets a whole group.
+``SHARE`` copies, so that no task gets a whole group. Ids are dealt to groups in
+larger shares.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marquee.llm.corpus import bodies, pinned
+from marquee.llm.corpus import bodies, pinned, with_groups
 
 PRIMES = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
@@ -92,8 +93,8 @@ def exact_duplicates(docs: DataFrame, mark=text_fingerprint) -> DataFrame:
     open_ids = marks.select("doc_id", *key)
     settled = None
     while True:
-        groups = open_ids.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("size"))
-        candidates = open_ids.join(groups.where("size > 1"), key).select("doc_id", "keep_id", "size").distinct()
+        groups = pinned(open_ids.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("size")).where("size > 1"))
+        candidates = with_groups(open_ids, groups, key, "doc_id").select("doc_id", "keep_id", "size").distinct()
         compared = pinned(_compare(texts, candidates))
         same = compared.where("same").select("doc_id", "keep_id")
         settled = same if settled is None else settled.unionByName(same)
@@ -102,9 +103,9 @@ def exact_duplicates(docs: DataFrame, mark=text_fingerprint) -> DataFrame:
             break
         open_ids = pinned(marks.join(other, "doc_id", "left_semi").select("doc_id", *key))
     placed = marks.join(settled, "doc_id", "left").withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
-    sizes = placed.groupBy("keep_id").agg(F.count("*").alias("group_size"))
-    return (placed.join(sizes, "keep_id")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+    sizes = pinned(placed.groupBy("keep_id").agg(F.count("*").alias("size")).where("size > 1"))
+    return (with_groups(placed, sizes, "keep_id", "doc_id", "left")
+            .select("doc_id", "keep_id", F.coalesce("size", F.lit(1)).alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 EXACT_DUPLICATES_SQL = """

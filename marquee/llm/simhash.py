@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.corpus import bodies, pinned, word_blocks
+from marquee.llm.corpus import bodies, pinned, with_groups, word_blocks
 
 SEED = 42
 N_PIVOTS = 8
@@ -164,9 +164,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, limit: int = 2) -> DataFr
     """
     marks = pinned(fingerprints(docs, shingle))
     groups = near_fingerprints(marks, limit)
-    placed = (marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    placed = (marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("texts"))
               .join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
-    least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = placed.join(least, "component").select("fingerprint", "component_id")
-    return marks.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = pinned(placed.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("size")))
+    ids = pinned(with_groups(placed, least, "component", "fingerprint").select("fingerprint", "component_id", F.col("texts").alias("size")))
+    return with_groups(marks, ids, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")

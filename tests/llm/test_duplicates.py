@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, line_dedup, simhash
+from marquee.llm import corpus, exact_dedup, line_dedup, simhash
 from marquee.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, keep_id string, component_id string, mark string"
@@ -42,6 +42,16 @@ def test_fingerprints_of_parts_combine():
     assert exact_dedup.fingerprint(b"ab")[0] == (97 * exact_dedup.BASES[0] + 98) % exact_dedup.PRIMES[0]
 
 
+def test_large_groups_are_dealt_to_several_tasks(spark, monkeypatch):
+    rows = table(spark, TEXTS + [words(1, 50)] * 40)
+    exact, near = (sorted(map(tuple, f(rows).collect())) for f in (exact_dedup.exact_duplicates, simhash.near_duplicates))
+    monkeypatch.setattr(corpus, "GROUP_ROWS", 3)
+    assert sorted(map(tuple, exact_dedup.exact_duplicates(rows).collect())) == exact
+    assert sorted(map(tuple, simhash.near_duplicates(rows).collect())) == near
+    groups = corpus.pinned(rows.groupBy("text").agg(F.count("*").alias("size")))
+    assert corpus.with_groups(rows, groups, "text", "doc_id").count() == rows.where("text is not null").count()
+
+
 def test_exact_duplicates_statement(spark, data_dir):
     file = f"{data_dir}/sf0.001/documents.parquet"
     con = duckdb.connect()
@@ -71,7 +81,6 @@ def test_fingerprint_bits_by_hand():
 
 def test_blocks_of_a_long_text_give_one_fingerprint(monkeypatch):
     text, whole = words(3, 5000), simhash.simhash(words(3, 5000))
-    from marquee.llm import corpus
     monkeypatch.setattr(simhash, "word_blocks", lambda t: corpus.word_blocks(t, 500))
     assert simhash.simhash(text) == whole
 
