@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import estimates, history
+from marquee.operators import estimates, history, recommend
 from marquee.operators.cleaning import clean_catalog
 from marquee.plans import analysis, transform
 from marquee.plans import analysis_statements as sql
@@ -80,6 +80,25 @@ def test_recommended_movies_are_open_complete_and_well_rated(spark, data_dir):
     assert not got and sum(ours) >= sum(every)
 
 
+def test_recommendations_are_dealt_to_more_tasks_when_there_are_more_ratings(spark, monkeypatch):
+    genres = ("War|Noir", "Noir", None, "Opera|War|Noir", " ")
+    movies = spark.createDataFrame([(m, f"Title {m}", genres[m % 5]) for m in range(90)], "movie_id long, title string, genres string")
+    rows = [(m, u, (m * 7 + u * 3) % 10 / 2 + 0.5) for u in range(40) for m in range(95) if (m * u + m) % 4 == 0]
+    rows += [(3, 0, None), (3, 1, float("nan")), (None, 2, 4.0), (4, None, 4.0), (94, 99, 4.0), (5, 98, None), *rows[:20]]
+    ratings = spark.createDataFrame(rows, "movie_id long, user_id long, rating double")
+
+    def found():
+        df = recommend.recommend_movies(movies, ratings)
+        return df.rdd.getNumPartitions(), sorted((r["user_id"], r["rank"], round(r["score"], 9)) for r in df.collect())
+
+    tasks, expected = found()
+    monkeypatch.setattr(recommend, "ROWS_PER_TASK", 100)
+    more_tasks, dealt = found()
+    monkeypatch.setattr(recommend, "TOP_MOVIES", 7)  # places behind it are looked up in another way
+    assert dealt == found()[1] == expected and tasks == 1 and more_tasks > 20
+    assert {u for u, *_ in expected} == {99, *(u for u in range(40) if u % 4 != 3)}  # every fourth user has seen all movies
+
+
 def test_revenue_estimates_beat_the_median_and_ignore_the_own_revenue(spark, data_dir, scratch):
     got = analysis.revenue_estimates(spark, f"{data_dir}/sf0.01", model_dir=scratch).collect()
     assert all(r["estimated_revenue"] > 0 and math.isfinite(r["estimated_revenue"]) for r in got)
