@@ -147,13 +147,16 @@ def daily_refresh(spark: SparkSession, movies: DataFrame, ratings: DataFrame, ob
 
 def load_runs(spark: SparkSession, movies: DataFrame, ratings: DataFrame, observations: DataFrame,
               batches: list[str], work_dir: str, warehouse: Warehouse,
-              load_times: dict[str, datetime] | None = None) -> tuple[WarehouseState, dict[str, str]]:
+              load_times: dict[str, datetime] | None = None,
+              summary: DataFrame | None = None) -> tuple[WarehouseState, dict[str, str]]:
     """Load ``batches`` in order; a rejected run leaves the state as it was.
 
-    The rating history is aggregated once and checkpointed for all runs.
+    The rating history is aggregated once and checkpointed for all runs, unless
+    its ``summary`` is given.
     Returns the final state and each run's outcome (``loaded`` or the reason).
     """
-    summary = rating_summary(ratings).checkpoint()
+    if summary is None:
+        summary = rating_summary(ratings).checkpoint()
     outcomes: dict[str, str] = {}
 
     def prepare(batch: str):

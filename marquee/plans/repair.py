@@ -49,7 +49,7 @@ def take_out(warehouse: Warehouse, batch_id: str) -> WarehouseState:
         nxt.fact_batches.pop(batch_id, None)
         nxt.marks.pop(batch_id, None)
         for name, rows in _as_brought(nxt).items():
-            nxt.tables[name] = warehouse.write_dimension(rows, name, nxt.version)
+            nxt.tables[name] = warehouse.write_dimension(rows, name, nxt)
         return nxt
 
     return warehouse.change(plan)

@@ -59,8 +59,11 @@ FACTS = FACT_MOVIE_PERFORMANCE.name
 DIMENSIONS = [n for n in WAREHOUSE_TABLES if n != FACTS]
 KEYS = {"dim_date": "date_key", "dim_cpi": "cpi_key", "dim_genre": "genre_key",
         "dim_movie": "movie_key", "dim_movie_genre": None, FACTS: "fact_key"}
-# So many consecutive ids make a range of movies, which therefore has no more rows than this.
-IDS_PER_RANGE = 100_000
+# So many consecutive ids make a range of movies, which therefore has no more rows than this. Ids are
+# sparse, and each range costs a folder to write and to list: narrow ones would hold a few hundred movies.
+IDS_PER_RANGE = 10_000_000
+# The ranges of warehouses whose manifest doesn't name a width.
+FIRST_IDS_PER_RANGE = 100_000
 # When more loads than this have added links, the links are written anew as one part.
 MOST_LINK_PARTS = 30
 MOVIE_ATTRIBUTES = ["title", "original_language", "runtime_minutes", "release_date",
@@ -109,6 +112,7 @@ class WarehouseState:
     ``dim_movie`` are named for their range of ids. ``deliveries`` has, for each
     applied run, what it brought by table name.
     ``marks`` has the marks under which runs were loaded, if any were given.
+    A warehouse keeps the width of its ranges, ``ids_per_range``.
     """
 
     spark: SparkSession
@@ -118,6 +122,7 @@ class WarehouseState:
     fact_batches: dict[str, Entry] = field(default_factory=dict)
     deliveries: dict[str, dict[str, Entry]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
+    ids_per_range: int = IDS_PER_RANGE
 
     @property
     def applied(self) -> list[str]:
@@ -127,7 +132,7 @@ class WarehouseState:
     def next(self) -> "WarehouseState":
         """A draft of the version that follows, equal to this one so far."""
         return WarehouseState(self.spark, self.location, self.version + 1, dict(self.tables), dict(self.fact_batches),
-                              dict(self.deliveries), dict(self.marks))
+                              dict(self.deliveries), dict(self.marks), self.ids_per_range)
 
     def delivered(self, table: str, batches: Iterable[str] | None = None) -> DataFrame:
         """What the runs in ``batches`` (default all) brought, with their ``load_batch_id``."""
@@ -141,7 +146,7 @@ class WarehouseState:
             return {k: plain(e) if isinstance(e, dict) else asdict(e) for k, e in entries.items()}
 
         return json.dumps({"version": self.version, "tables": plain(self.tables), "fact_batches": plain(self.fact_batches),
-                           "deliveries": plain(self.deliveries), "marks": self.marks}, indent=1)
+                           "deliveries": plain(self.deliveries), "marks": self.marks, "ids_per_range": self.ids_per_range}, indent=1)
 
     @classmethod
     def from_json(cls, spark: SparkSession, location: str, text: str) -> "WarehouseState":
@@ -151,7 +156,8 @@ class WarehouseState:
             return {k: Entry(**e) for k, e in rows.items()}
 
         return cls(spark, location, found["version"], {n: entries(parts) for n, parts in found["tables"].items()}, entries(found["fact_batches"]),
-                   {b: entries(rows) for b, rows in found["deliveries"].items()}, found["marks"])
+                   {b: entries(rows) for b, rows in found["deliveries"].items()}, found["marks"],
+                   found.get("ids_per_range", FIRST_IDS_PER_RANGE))
 
     def parts(self, name: str) -> dict[str, Entry]:
         """Where the table lies, by batch for facts."""
@@ -225,13 +231,13 @@ class Warehouse:
         got = stats.get
         return Entry(path, int(got.get("n") or 0), int(got.get("k") or 0) if key is not None else 0)
 
-    def write_dimension(self, df: DataFrame, name: str, version: int) -> dict[str, Entry]:
-        """Write rows of a dimension or of the bridge to a new folder; returns its parts."""
+    def write_dimension(self, df: DataFrame, name: str, state: WarehouseState) -> dict[str, Entry]:
+        """Write rows of a dimension or of the bridge to a new folder for ``state``; returns its parts."""
         if name != DIM_MOVIE.name:
-            entry = self.write_table(df, WAREHOUSE_TABLES[name], version)
+            entry = self.write_table(df, WAREHOUSE_TABLES[name], state.version)
             return {entry.path.rsplit("/", 1)[-1]: entry}
-        path = self._folder(name, version)
-        narrow(df, DIM_MOVIE).withColumn("ids", id_range()).hint("rebalance", "ids").write.mode("errorifexists").partitionBy("ids").parquet(path)
+        path = self._folder(name, state.version)
+        narrow(df, DIM_MOVIE).withColumn("ids", id_range(state.ids_per_range)).hint("rebalance", "ids").write.mode("errorifexists").partitionBy("ids").parquet(path)
         written = self.spark.read.schema(T.StructType([*DIM_MOVIE.schema.fields, T.StructField("ids", T.StringType())])).parquet(path)
         sizes = written.groupBy("ids").agg(F.count("*"), F.max(KEYS[name])).collect()
         return {ids: Entry(f"{path}/ids={ids}", n, key) for ids, n, key in sizes}
@@ -266,13 +272,13 @@ class Warehouse:
         current = self.state()
         nxt = WarehouseState(self.spark, self.location, current.version + 1)
         for name in DIMENSIONS:
-            nxt.tables[name] = self.write_dimension(self.spark.createDataFrame([], WAREHOUSE_TABLES[name].schema), name, nxt.version)
+            nxt.tables[name] = self.write_dimension(self.spark.createDataFrame([], WAREHOUSE_TABLES[name].schema), name, nxt)
         return self.commit(nxt)
 
 
-def id_range() -> F.Column:
-    """The name of the range that a movie's id falls into."""
-    return F.expr(f"movie_id div {IDS_PER_RANGE}").cast("string")
+def id_range(width: int) -> F.Column:
+    """The name of the range of ``width`` ids that a movie's id falls into."""
+    return F.expr(f"movie_id div {width}").cast("string")
 
 
 def narrow(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -359,7 +365,7 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
     def dim_movie():
         movies = unless_later(conform_movies(staged.movie_facts, wide=True), "delivered_movies", "movie_id")
         ids = staged.movie_facts.select("movie_id").union(staged.movie_genres.select("movie_id"))
-        touched = [r[0] for r in ids.select(id_range()).distinct().collect()]
+        touched = [r[0] for r in ids.select(id_range(state.ids_per_range)).distinct().collect()]
         return upsert(state.table("dim_movie", touched), movies, ["movie_id"], "movie_key", MOVIE_ATTRIBUTES, created="created_at",
                       load_time=load_time, start=state.max_key("dim_movie")).checkpoint()
 
@@ -437,7 +443,7 @@ def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: d
             brought["quarantined_movies"] = set_aside
         # The tables are written to new folders as concurrent jobs; the manifest commit follows them all.
         with ThreadPoolExecutor(max_workers=LOAD_WORKERS) as pool:
-            written = {name: pool.submit(warehouse.write_dimension, df, name, nxt.version)
+            written = {name: pool.submit(warehouse.write_dimension, df, name, nxt)
                        for name, df in would_be.dimensions.items()}
             facts_written = pool.submit(warehouse.write_table, would_be.new_facts, FACT_MOVIE_PERFORMANCE, nxt.version, batch_id)
             delivered = {name: pool.submit(warehouse.write_delivery, df, name, nxt.version, batch_id) for name, df in brought.items()}
@@ -447,7 +453,7 @@ def load_batch(warehouse: Warehouse, staged: Staged, batch_id: str, load_time: d
         links = {p: e for p, e in (current.parts("dim_movie_genre") | parts["dim_movie_genre"]).items() if e.row_count > 0}
         nxt.tables |= parts | {"dim_movie": current.parts("dim_movie") | parts["dim_movie"], "dim_movie_genre": links}
         if len(links) > MOST_LINK_PARTS:
-            nxt.tables["dim_movie_genre"] = warehouse.write_dimension(nxt.table("dim_movie_genre"), "dim_movie_genre", nxt.version)
+            nxt.tables["dim_movie_genre"] = warehouse.write_dimension(nxt.table("dim_movie_genre"), "dim_movie_genre", nxt)
         nxt.fact_batches.pop(batch_id, None)
         if facts_entry.row_count > 0:
             nxt.fact_batches[batch_id] = facts_entry

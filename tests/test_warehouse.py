@@ -1,3 +1,4 @@
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -141,6 +142,21 @@ def test_load_writes_only_the_ranges_and_links_it_touches(spark, scratch, monkey
     assert not constraint_violations(third.all_tables(), WAREHOUSE_TABLES).collect()
 
 
+def test_sparse_ids_share_a_range_and_older_warehouses_keep_theirs(spark, scratch):
+    wh, ids = Warehouse(spark, f"{scratch}/wh"), [1, 250_000, 900_000]
+    first = load_batch(wh, _staged(spark, ids), "A", T1)
+    assert {name: e.row_count for name, e in first.tables["dim_movie"].items()} == {"0": 3}
+
+    old = Warehouse(spark, f"{scratch}/old")
+    narrow = warehouse.WarehouseState(spark, old.location, ids_per_range=100_000)
+    narrow = load_batch(old, _staged(spark, ids), "A", T1, narrow)
+    manifest = json.loads(narrow.to_json())
+    del manifest["ids_per_range"]  # as it was written before
+    found = warehouse.WarehouseState.from_json(spark, old.location, json.dumps(manifest))
+    again = load_batch(old, _staged(spark, ids, revenue=7000), "B", T2, found)
+    assert {name: e.row_count for name, e in again.tables["dim_movie"].items()} == {"0": 1, "2": 1, "9": 1}
+
+
 def test_check_log_refuses_a_status_that_is_too_long(spark, scratch):
     import pytest
 
