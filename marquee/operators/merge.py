@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.keys import append_keys, max_key
+from marquee.operators.relational import by_shuffle
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, natural: Sequence[str],
@@ -49,7 +50,7 @@ def upsert(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key
     kept = e.join(i, natural, "left").select(*[
         F.when(F.col("i._given"), F.col(f"i.{c}")).otherwise(F.col(f"e.{c}")).alias(c) if c in attributes
         else F.col(c if c in natural else f"e.{c}").alias(c) for c in existing.columns])
-    fresh = incoming.join(existing.select(*natural), natural, "left_anti")
+    fresh = incoming.join(by_shuffle(existing.select(*natural)), natural, "left_anti")
     if created is not None:
         fresh = fresh.withColumn(created, F.lit(load_time).cast("timestamp"))
     first = max_key(existing, key) if start is None else start

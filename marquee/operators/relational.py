@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 from marquee.functions import fit_decimal, month_key, return_on_investment
 
 
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """``df`` for a join that shuffles it, however small its files are.
+
+    Before a join Spark compares the size of files with the broadcast threshold,
+    but keys and repeated values take many times more room in memory than in
+    Parquet. This is for tables that grow with the catalogue; months and genres are
+    better sent whole.
+    """
+    return df.hint("merge")
+
+
 def rating_summary(ratings: DataFrame, key: str = "movie_id", value: str = "rating") -> DataFrame:
     """Mean and count of non-NULL values per key (NULL keys form one group).
 
@@ -56,7 +67,7 @@ def resolve_bridge_keys(pairs: DataFrame, dim_movie: DataFrame, dim_genre: DataF
 
     Names compare exactly (case-sensitive); unmatched pairs vanish.
     """
-    return (pairs.join(dim_movie.select("movie_id", "movie_key"), "movie_id")
+    return (by_shuffle(pairs).join(dim_movie.select("movie_id", "movie_key"), "movie_id")
                  .join(dim_genre.select("genre_name", "genre_key"), "genre_name")
                  .select("movie_key", "genre_key")
                  .distinct())

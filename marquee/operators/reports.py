@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import cluster_label
+from marquee.operators.relational import by_shuffle
 from marquee.sources.parquet_io import write_parquet
 
 # log2 of the HLL sketch size: about 0.8% relative error for large counts, while small counts
@@ -40,7 +41,7 @@ def latest_facts(facts: DataFrame, newest: Sequence[str] = ("loaded_at", "load_b
     latest = (facts.groupBy("movie_key")
                    .agg(F.max(F.struct(*newest)).alias("_l"))
                    .select("movie_key", F.col("_l.load_batch_id").alias("load_batch_id")))
-    return facts.join(latest, ["movie_key", "load_batch_id"], "left_semi")
+    return facts.join(by_shuffle(latest), ["movie_key", "load_batch_id"], "left_semi")
 
 
 def choose_batches(facts: DataFrame, batches: str = "latest") -> DataFrame:
@@ -54,7 +55,7 @@ def choose_batches(facts: DataFrame, batches: str = "latest") -> DataFrame:
 
 def genre_rows(facts: DataFrame, bridge: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Facts fanned out through the bridge to their genre names (one row per fact and genre)."""
-    return (facts.join(bridge, "movie_key")
+    return (facts.join(by_shuffle(bridge), "movie_key")
                  .join(dim_genre.select("genre_key", "genre_name"), "genre_key"))
 
 
@@ -104,7 +105,7 @@ def approx_genre_movie_count(facts: DataFrame, bridge: DataFrame, dim_genre: Dat
 def top_rated_clusters(facts: DataFrame, dim_movie: DataFrame) -> DataFrame:
     """Every fact with its movie's title and a readable cluster label (no filter, sort or limit)."""
     movies = dim_movie.select("movie_key", "movie_id", "title", "release_date")
-    return facts.join(movies, "movie_key").select(
+    return facts.join(by_shuffle(movies), "movie_key").select(
         "movie_id", "title", "release_date", "avg_rating", "rating_count", "revenue_usd",
         "rating_cluster", cluster_label("rating_cluster").alias("cluster_label"))
 
@@ -225,7 +226,7 @@ def register_views(facts: DataFrame, dim_movie: DataFrame, bridge: DataFrame, di
 
 def dashboard_facts(facts: DataFrame, dim_movie: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row per movie: its fact with its month, as the dashboard counts it."""
-    return (facts.join(dim_movie.select("movie_key", "movie_id"), "movie_key")
+    return (facts.join(by_shuffle(dim_movie.select("movie_key", "movie_id")), "movie_key")
             .join(dim_date.select("date_key", "year_month"), "date_key", "left")
             .select("movie_id", "load_batch_id", "year_month", "avg_rating", "rating_count", "revenue_usd", "budget_usd", "roi"))
 

@@ -50,7 +50,7 @@ from marquee.operators.cleaning import conform_movies
 from marquee.operators.keys import append_keys
 from marquee.operators.merge import insert_if_absent, upsert
 from marquee.operators.quality import VIOLATION_COLUMNS, constraint_violations, table_violations
-from marquee.operators.relational import resolve_bridge_keys, resolve_fact_keys
+from marquee.operators.relational import by_shuffle, resolve_bridge_keys, resolve_fact_keys
 from marquee.operators.timeseries import period_change
 from marquee.schemas import DELIVERIES, DIM_MOVIE, FACT_MOVIE_PERFORMANCE, WAREHOUSE_TABLES, TableSpec
 from marquee.sources.commit_files import CommitFolder
@@ -376,7 +376,7 @@ def plan_load(state: WarehouseState, staged: Staged, batch_id: str, load_time: d
 
         def bridge():
             pairs = resolve_bridge_keys(staged.movie_genres, dims["dim_movie"], dims["dim_genre"])
-            return pairs.join(state.table("dim_movie_genre"), ["movie_key", "genre_key"], "left_anti").checkpoint()
+            return pairs.join(by_shuffle(state.table("dim_movie_genre")), ["movie_key", "genre_key"], "left_anti").checkpoint()
 
         def facts():
             rows = resolve_fact_keys(staged.movie_facts, dims["dim_movie"], dims["dim_date"], dims["dim_cpi"],

@@ -1,6 +1,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from marquee.operators import reports
 
 
@@ -91,3 +93,13 @@ def test_genre_rating_trend_weighs_movies_alike(spark):
     genre = spark.createDataFrame([(1, "Drama"), (2, "drama")], "genre_key bigint, genre_name string")
     got = {tuple(r) for r in reports.genre_rating_trend(facts, bridge, genre, dates).collect()}
     assert got == {("Drama", 2001, 2, 3.0), ("drama", 2001, 1, 2.0)}
+
+
+def test_tables_that_grow_with_the_catalogue_are_not_sent_whole_to_every_task(spark, capsys):
+    facts = spark.range(9).select(F.col("id").alias("movie_key"), F.lit("a").alias("load_batch_id"))
+    links = spark.range(9).select(F.col("id").alias("movie_key"), (F.col("id") % 2).alias("genre_key"))
+    genres = spark.range(2).select(F.col("id").alias("genre_key"), F.lit("War").alias("genre_name"))
+    reports.latest_facts(facts, ["load_batch_id"]).explain()
+    reports.genre_rows(facts, links, genres).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and plans.count("BroadcastHashJoin") == 1  # genres are few
